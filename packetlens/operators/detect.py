@@ -153,3 +153,45 @@ def count_alerts(alerts: DataFrame) -> DataFrame:
     pre-counted on every task instead of landing whole in one task.
     """
     return alerts.groupBy(*COUNT_KEY).agg(F.count(F.lit(1)).alias("num_detected"))
+
+
+# Reference statements in DuckDB SQL, used by the tests.  DuckDB has no
+# byte-wise ``contains`` on BLOBs, so payload and pattern are compared as hex
+# text with a space after every byte, which keeps matches byte-aligned.
+
+def _alerts_cte(max_pattern_len: int | None = None) -> str:
+    from packetlens.operators.decode import PACKETS_CTE
+    from packetlens.operators.rules import RULES_CTE
+    from packetlens.sources.captures import SCAN_CTE
+
+    length_filter = "" if max_pattern_len is None else f" AND pattern_len <= {int(max_pattern_len)}"
+    return f"""{SCAN_CTE}{PACKETS_CTE},{RULES_CTE},
+pk AS (SELECT *, regexp_replace(hex(payload), '(..)', '\\1 ', 'g') AS spaced FROM packets WHERE status = 'ok'),
+ru AS (SELECT *, regexp_replace(hex(pattern), '(..)', '\\1 ', 'g') AS spaced FROM rules WHERE status = 'ok'{length_filter}),
+pairs AS (
+  SELECT p.file_id, p."offset", p.ts, r.feed, r.line_no, r.sid, p.src_ip, r.src_port AS rule_src_port,
+    p.dst_ip, r.dst_port AS rule_dst_port, p.spaced AS payload_text, r.spaced AS pattern_text
+  FROM pk p JOIN ru r ON p.protocol = r.protocol
+    AND (lower(r.src_ip) = 'any' OR r.src_ip = p.src_ip)
+    AND (lower(r.dst_ip) = 'any' OR r.dst_ip = p.dst_ip)
+    AND (lower(r.src_port) = 'any' OR r.src_port = p.src_port::VARCHAR)
+    AND (lower(r.dst_port) = 'any' OR r.dst_port = p.dst_port::VARCHAR)),
+alerts AS (
+  SELECT file_id, "offset", ts, feed, line_no, sid, src_ip, rule_src_port, dst_ip, rule_dst_port
+  FROM pairs WHERE contains(payload_text, pattern_text))"""
+
+
+ALERTS_CTE = _alerts_cte()
+
+RULE_HEADER_JOIN_SQL = f"""WITH {ALERTS_CTE}
+SELECT file_id, "offset", feed, line_no, sid, src_ip, rule_src_port, dst_ip, rule_dst_port FROM pairs"""
+
+SIGNATURE_MATCH_SQL = f"WITH {ALERTS_CTE} SELECT * FROM alerts"
+
+ALERT_COUNTS_SQL = f"""WITH {ALERTS_CTE}
+SELECT sid, src_ip, rule_src_port, dst_ip, rule_dst_port, count(*) AS num_detected
+FROM alerts GROUP BY sid, src_ip, rule_src_port, dst_ip, rule_dst_port"""
+
+ALERT_COUNTS_PARITY_SQL = f"""WITH {_alerts_cte(32)}
+SELECT sid, src_ip, rule_src_port, dst_ip, rule_dst_port, count(*) AS num_detected
+FROM alerts GROUP BY sid, src_ip, rule_src_port, dst_ip, rule_dst_port"""

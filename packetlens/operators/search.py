@@ -110,3 +110,22 @@ def search_approx(
     rng = search_range(column, offset, length)
     hit = F.coalesce(approx_contains(rng, pattern, k), F.lit(False))
     return packets.filter((F.col("status") == "ok") & hit)
+
+
+def payload_search_sql(pattern: bytes) -> str:
+    """Reference statement in DuckDB SQL for :func:`search` over the whole payload.
+
+    Payload and pattern are compared as hex text with a space after each byte
+    (DuckDB has no byte-wise ``contains`` on BLOBs).
+    """
+    from packetlens.operators.decode import PACKETS_CTE
+    from packetlens.sources.captures import SCAN_CTE
+
+    spaced = "".join(f"{b:02X} " for b in pattern)
+    return f"""WITH {SCAN_CTE}{PACKETS_CTE}
+SELECT file_id, "offset", protocol, src_ip, src_port, dst_ip, dst_port FROM packets
+WHERE status = 'ok' AND contains(regexp_replace(hex(payload), '(..)', '\\1 ', 'g'), '{spaced}')"""
+
+
+# Reference statement for the SMB signature search (hex FF534D42).
+SMB_PAYLOAD_SEARCH_SQL = payload_search_sql(bytes.fromhex("FF534D42"))
