@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetlens.operators.rules import NO_PORT_BUCKET, usable_rules
-from packetlens.operators.search import approx_contains
+from packetlens.functions.edit_distance import within_edits
+from packetlens.operators.search import approx_prefilter
 from packetlens.session import row_count_at_most
 
 MAX_BROADCAST_RULES = 500_000
@@ -84,13 +85,22 @@ def header_applies() -> Column:
 
 
 def payload_applies(k: int = 0) -> Column:
-    """Payload condition: the rule's pattern occurs in the payload (within ``k`` edits).
+    """Join-safe payload condition: the pattern occurs in the payload (``k = 0``).
 
-    An empty pattern matches every payload, an empty one included.
+    For ``k > 0`` this is the built-in prefilter of approximate matching; the
+    rows it keeps still need :func:`payload_verified`.  An empty pattern
+    matches every payload, an empty one included.
     """
     if k == 0:
         return F.contains(F.col("payload"), F.col("pattern"))
-    return (F.col("pattern_len") == 0) | approx_contains(F.col("payload"), F.col("pattern"), k)
+    return (F.col("pattern_len") == 0) | approx_prefilter(F.col("payload"), F.col("pattern"), k)
+
+
+def payload_verified(k: int = 0) -> Column:
+    """Filter applied after the join: the exact ``k``-edit test of the prefiltered pairs."""
+    if k == 0:
+        return F.lit(True)
+    return (F.col("pattern_len") == 0) | within_edits(F.col("payload"), F.col("pattern"), k)
 
 
 def rule_chunks(rules: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> list[DataFrame]:
@@ -143,7 +153,7 @@ def match_signatures(packets: DataFrame, compiled_rules: DataFrame, k: int = 0,
     """Alerts: one row per inspectable packet and usable rule whose header and pattern apply."""
     rules = rule_side(compiled_rules, max_pattern_len)
     alerts = join_rules(inspectable(packets), rules, header_applies() & payload_applies(k))
-    return alerts.select(*ALERT_COLUMNS)
+    return alerts.filter(payload_verified(k)).select(*ALERT_COLUMNS)
 
 
 def count_alerts(alerts: DataFrame) -> DataFrame:

@@ -7,22 +7,24 @@ matches nothing; it is never shortened.
 
 Approximate search keeps a value when some non-empty run of its bytes can be
 turned into the pattern with at most ``k`` single-byte insertions, deletions
-or substitutions.  It is evaluated in two steps, both with built-in
-expressions:
+or substitutions.  It is evaluated in two steps:
 
 1. a prefilter: split the pattern into ``k + 1`` disjoint pieces; any match
    within ``k`` edits leaves at least one piece intact, so the value must
    contain one of them exactly (pigeonhole);
-2. verification of the survivors: ``levenshtein`` with threshold ``k`` over
-   every window of length ``m - k`` to ``m + k``, with bytes read as
-   ISO-8859-1 so that one character is one byte.
+2. verification of the survivors with Myers' bit-parallel edit-distance
+   search, run by an Arrow-batched pandas UDF over whole batches at once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packetlens.functions.edit_distance import within_edits
+
 SEARCH_COLUMNS = ["file_id", "offset", "protocol", "src_ip", "src_port", "dst_ip", "dst_port"]
 
 
@@ -37,9 +39,11 @@ def search_range(value: Column | str, offset: int = 0, length: int | None = None
     that runs past the end of the value, gives NULL (no match).
     """
     v = _col(value)
-    n = F.octet_length(v)
     if offset < 0 or (length is not None and length < 0):
         return F.lit(None).cast("binary")
+    if offset == 0 and length is None:
+        return v
+    n = F.octet_length(v)
     if length is None:
         return F.when(n >= offset, v.substr(F.lit(offset + 1), n - offset))
     return F.when(n >= offset + length, v.substr(F.lit(offset + 1), F.lit(length)))
@@ -58,37 +62,45 @@ def _pieces(pattern: Column, k: int) -> list[Column]:
     return [pattern.substr(bounds[j] + 1, bounds[j + 1] - bounds[j]) for j in range(k + 1)]
 
 
-def approx_contains(value: Column | str, pattern: Column | bytes, k: int) -> Column:
-    """True when some non-empty run of ``value`` is within ``k`` edits of ``pattern``.
+def approx_prefilter(value: Column | str, pattern: Column | bytes, k: int) -> Column:
+    """Necessary condition of :func:`approx_contains`, in built-in expressions only.
 
-    An empty value never matches.  For ``k = 0`` this is :func:`contains_bytes`
-    (for a non-empty value or pattern).
+    True for a non-empty value when the pattern is at most ``k`` bytes, or
+    when the value holds one of the ``k + 1`` pieces of the pattern exactly
+    (each piece is non-empty once the pattern is longer than ``k``).  Cheap
+    enough for a join condition; it keeps every true match and drops most
+    non-matches.  ``value`` is referenced as few times as possible, since it
+    is often a large decoding expression that Catalyst inlines.
     """
     if k < 0:
         raise ValueError("k must be at least 0")
     v = _col(value)
-    p = F.lit(bytearray(pattern)) if isinstance(pattern, (bytes, bytearray)) else pattern
-    n, m = F.octet_length(v), F.octet_length(p)
+    if isinstance(pattern, (bytes, bytearray)):
+        if len(pattern) <= k:
+            return F.octet_length(v) > 0
+        pieces = [bytes(pattern[i * len(pattern) // (k + 1):(i + 1) * len(pattern) // (k + 1)]) for i in range(k + 1)]
+        return reduce(lambda a, b: a | b, [F.contains(v, F.lit(bytearray(x))) for x in dict.fromkeys(pieces)])
     if k == 0:
-        return F.when(n == 0, F.lit(False)).otherwise(F.contains(v, p))
-    prefilter = F.lit(False)
-    for piece in _pieces(p, k):
-        prefilter = prefilter | F.contains(v, piece)
-    text, pat = F.decode(v, "ISO-8859-1"), F.decode(p, "ISO-8859-1")
-    shortest = F.greatest(m - k, F.lit(1))
-    windows = F.exists(
-        F.sequence(F.lit(1), n - shortest + 1),
-        lambda i: F.exists(
-            F.sequence(shortest, F.least(m + k, n - i + 1)),
-            lambda w: F.levenshtein(F.substring(text, i, w), pat, k) >= 0,
-        ),
-    )
-    return (
-        F.when(n == 0, F.lit(False))
-        .when(m <= k, F.lit(True))
-        .when(n < shortest, F.lit(False))
-        .otherwise(prefilter & windows)
-    )
+        return (F.octet_length(v) > 0) & F.contains(v, pattern)
+    any_piece = reduce(lambda a, b: a | b, [F.contains(v, piece) for piece in _pieces(pattern, k)])
+    return F.when(F.octet_length(pattern) <= k, F.octet_length(v) > 0).otherwise(any_piece)
+
+
+def approx_contains(value: Column | str, pattern: Column | bytes, k: int) -> Column:
+    """True when some non-empty run of ``value`` is within ``k`` edits of ``pattern``.
+
+    An empty value never matches.  For ``k = 0`` this is exact byte
+    containment (built-in).  For ``k > 0`` the built-in prefilter runs first
+    and the exact test is the Arrow-batched matcher of
+    ``packetlens.functions.edit_distance``; a Python UDF cannot sit in a join
+    condition, so joins use :func:`approx_prefilter` and filter with this.
+    """
+    if k == 0:
+        return approx_prefilter(value, pattern, 0)
+    v = _col(value)
+    p = F.lit(bytearray(pattern)) if isinstance(pattern, (bytes, bytearray)) else pattern
+    # Top-level conjuncts: Spark filters on the prefilter before calling Python.
+    return F.coalesce(approx_prefilter(v, pattern, k), F.lit(False)) & within_edits(v, p, k)
 
 
 def search(packets: DataFrame, pattern: bytes, offset: int = 0, length: int | None = None, column: str = "payload") -> DataFrame:
@@ -108,8 +120,7 @@ def search_approx(
     if len(pattern) < 1:
         raise ValueError("approximate search needs a pattern of at least one byte")
     rng = search_range(column, offset, length)
-    hit = F.coalesce(approx_contains(rng, pattern, k), F.lit(False))
-    return packets.filter((F.col("status") == "ok") & hit)
+    return packets.filter((F.col("status") == "ok") & approx_contains(rng, pattern, k))
 
 
 def payload_search_sql(pattern: bytes) -> str:

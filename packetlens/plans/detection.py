@@ -34,6 +34,7 @@ from packetlens.operators.detect import (
     header_applies,
     join_rules,
     payload_applies,
+    payload_verified,
     rule_side,
 )
 from packetlens.operators.rules import compile_rules
@@ -87,7 +88,10 @@ def detect_alerts(
     candidates = packets.filter(((F.col("status") == "ok") & ~F.col("corrupt")) | F.col("corrupt"))
     condition = header_applies() & payload_applies(k) & ~F.col("corrupt")
     joined = join_rules(candidates, rules, condition, how="left", max_broadcast_rules=max_broadcast_rules)
-    hits = joined.filter(F.col("line_no").isNotNull() | F.col("corrupt")).select(
+    # Two conjuncts, so Spark evaluates the first below the Python matcher
+    # (which then sees only rule hits and markers, never every packet).
+    marker = F.col("corrupt")
+    hits = joined.filter((marker | F.col("line_no").isNotNull()) & (marker | payload_verified(k))).select(
         *ALERT_COLUMNS, "corrupt", "reason"
     )
     hits = cut_lineage(hits)
