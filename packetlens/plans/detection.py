@@ -71,46 +71,55 @@ def record_frames(records: DataFrame) -> DataFrame:
     )
 
 
-def detect_alerts(
-    tables: CaptureTables,
-    k: int = 0,
-    max_pattern_len: int | None = None,
-    max_broadcast_rules: int = MAX_BROADCAST_RULES,
-    max_broadcast_files: int = MAX_BROADCAST_FILES,
-) -> DataFrame:
-    """Alerts of the detection job over the raw tables (``signature_match`` rows).
+def alert_hits(records: DataFrame, rules: DataFrame, k: int = 0, max_broadcast_rules: int = MAX_BROADCAST_RULES) -> DataFrame:
+    """Rule hits of any set of capture records, plus a marker row per corrupt record.
 
-    ``k`` allows approximate pattern matches within ``k`` edits;
-    ``max_pattern_len`` keeps only rules whose pattern is at most that long.
+    ``rules`` are rule-side rows (see ``rule_side``).  Works row by row, so it
+    serves batches and stream micro-batches alike.  Columns are the alert
+    columns plus ``corrupt`` and ``reason``; copies are not yet removed and
+    stops not yet applied (see :func:`resolve_alerts`).
     """
-    rules = cut_lineage(rule_side(compiled_rules(tables.rule_lines), max_pattern_len))
-    packets = decode_packets(record_frames(tables.capture_records))
+    packets = decode_packets(record_frames(records))
     candidates = packets.filter(((F.col("status") == "ok") & ~F.col("corrupt")) | F.col("corrupt"))
     condition = header_applies() & payload_applies(k) & ~F.col("corrupt")
     joined = join_rules(candidates, rules, condition, how="left", max_broadcast_rules=max_broadcast_rules)
     # Two conjuncts, so Spark evaluates the first below the Python matcher
     # (which then sees only rule hits and markers, never every packet).
     marker = F.col("corrupt")
-    hits = joined.filter((marker | F.col("line_no").isNotNull()) & (marker | payload_verified(k))).select(
+    return joined.filter((marker | F.col("line_no").isNotNull()) & (marker | payload_verified(k))).select(
         *ALERT_COLUMNS, "corrupt", "reason"
     )
-    hits = cut_lineage(hits)
 
-    stops = (
-        hits.filter("corrupt")
-        .groupBy("file_id")
-        .agg(F.min("offset").alias("stop_offset"))
-    )
-    files = readable_files(tables.capture_files).select("file_id").join(stops, "file_id", "left")
-    files = per_file_side(files, catalogue_is_small(tables.capture_files, max_broadcast_files))
-    alerts = (
+
+def resolve_alerts(hits: DataFrame, catalogue: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """Alerts of readable files before each file's first corrupt record, copies removed."""
+    stops = hits.filter("corrupt").groupBy("file_id").agg(F.min("offset").alias("stop_offset"))
+    files = readable_files(catalogue).select("file_id").join(stops, "file_id", "left")
+    files = per_file_side(files, catalogue_is_small(catalogue, max_broadcast_files))
+    return (
         hits.filter(~F.col("corrupt"))
         .join(files, "file_id")
         .filter(before_stop(F.col("offset"), F.col("stop_offset")))
         .select(*ALERT_COLUMNS)
         .distinct()
     )
-    return alerts
+
+
+def detect_alerts(
+    tables: CaptureTables,
+    k: int = 0,
+    max_pattern_len: int | None = None,
+    max_broadcast_rules: int = MAX_BROADCAST_RULES,
+    max_broadcast_files: int = MAX_BROADCAST_FILES,
+) -> DataFrame:
+    """Alerts of the detection job over the raw tables (``signature_match`` rows).
+
+    ``k`` allows approximate pattern matches within ``k`` edits;
+    ``max_pattern_len`` keeps only rules whose pattern is at most that long.
+    """
+    rules = cut_lineage(rule_side(compiled_rules(tables.rule_lines), max_pattern_len))
+    hits = cut_lineage(alert_hits(tables.capture_records, rules, k, max_broadcast_rules))
+    return resolve_alerts(hits, tables.capture_files, max_broadcast_files)
 
 
 def run_detection(tables: CaptureTables, k: int = 0, max_pattern_len: int | None = None) -> DataFrame:
