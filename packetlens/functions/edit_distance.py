@@ -37,6 +37,7 @@ if cloudpickle is not None and hasattr(cloudpickle, "register_pickle_by_value"):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORD_BITS = 64
+SCALAR_TAIL_ROWS = 16  # below this many running rows, per-row Python beats numpy's per-step overhead
 
 
 def _as_bytes(v) -> bytes | None:
@@ -74,30 +75,42 @@ def _match_long(text: bytes, pattern: bytes, k: int) -> bool:
 
 
 def _match_batch(texts: list[bytes], patterns: list[bytes], ks: np.ndarray) -> np.ndarray:
-    """Myers' search for many (text, pattern) pairs with patterns of 1..64 bytes."""
+    """Myers' search for many (text, pattern) pairs with patterns of 1..64 bytes.
+
+    All texts sit in one flat byte array; step ``j`` reads byte ``j`` of every
+    row still running.  A row leaves as soon as it matches or its text ends,
+    so the work is the total length of the texts, not rows times the
+    longest text.  Bit masks are built once per distinct pattern.
+    """
     b = len(texts)
+    found = np.zeros(b, dtype=bool)
     lengths = np.fromiter((len(t) for t in texts), dtype=np.int64, count=b)
-    longest = int(lengths.max()) if b else 0
-    grid = np.zeros((b, max(longest, 1)), dtype=np.uint8)
-    for r, t in enumerate(texts):
-        if t:
-            grid[r, : len(t)] = np.frombuffer(t, dtype=np.uint8)
-    peq = np.zeros((b, 256), dtype=np.uint64)
-    m = np.fromiter((len(p) for p in patterns), dtype=np.int64, count=b)
+    flat = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    starts = np.zeros(b, dtype=np.int64)
+    np.cumsum(lengths[:-1], out=starts[1:])
+
+    index: dict[bytes, int] = {}
+    which = np.empty(b, dtype=np.int64)
     for r, p in enumerate(patterns):
-        row = peq[r]
-        for i, byte in enumerate(p):
-            row[byte] |= np.uint64(1 << i)
-    top = np.left_shift(np.uint64(1), (m - 1).astype(np.uint64))
-    pv = np.where(m == WORD_BITS, np.uint64(0xFFFFFFFFFFFFFFFF), np.left_shift(np.uint64(1), m.astype(np.uint64)) - np.uint64(1))
+        which[r] = index.setdefault(p, len(index))
+    peq = np.zeros((len(index), 256), dtype=np.uint64)
+    plen = np.zeros(len(index), dtype=np.int64)
+    for p, i in index.items():
+        plen[i] = len(p)
+        for pos, byte in enumerate(p):
+            peq[i, byte] |= np.uint64(1 << pos)
+
+    one, zero = np.uint64(1), np.uint64(0)
+    m = plen[which]
+    top = np.left_shift(one, (m - 1).astype(np.uint64))
+    pv = np.where(m == WORD_BITS, ~zero, np.left_shift(one, m.astype(np.uint64)) - one)
     mv = np.zeros(b, dtype=np.uint64)
     score = m.copy()
-    found = np.zeros(b, dtype=bool)
     rows = np.arange(b)
-    one = np.uint64(1)
-    zero = np.uint64(0)
-    for j in range(longest):
-        eq = peq[rows, grid[:, j]]
+    k = ks.astype(np.int64)
+    j = 0
+    while rows.size > SCALAR_TAIL_ROWS:
+        eq = peq[which, flat[starts + j]]
         xv = eq | mv
         xh = (((eq & pv) + pv) ^ pv) | eq
         ph = mv | ~(xh | pv)
@@ -107,7 +120,17 @@ def _match_batch(texts: list[bytes], patterns: list[bytes], ks: np.ndarray) -> n
         mh = mh << one
         pv = mh | ~(xv | ph)
         mv = ph & xv
-        found |= (j < lengths) & (score <= ks)
+        hit = score <= k
+        j += 1
+        running = ~hit & (lengths > j)
+        if hit.any():
+            found[rows[hit]] = True
+        if not running.all():
+            rows, which, starts, lengths = rows[running], which[running], starts[running], lengths[running]
+            top, pv, mv, score, k = top[running], pv[running], mv[running], score[running], k[running]
+    # The last few long texts would step alone through numpy; finish them one by one.
+    for r, kr in zip(rows.tolist(), k.tolist()):
+        found[r] = _match_long(texts[r], patterns[r], kr)
     return found
 
 
