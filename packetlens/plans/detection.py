@@ -150,3 +150,16 @@ def write_report(counts: DataFrame, path: str, delimiter: str = ", ") -> None:
     # Binary comparison gives byte order irrespective of collation settings.
     ordered = lines.orderBy(F.encode("key", "UTF-8"), "line")
     ordered.select("line").write.mode("overwrite").text(path)
+
+
+# Reference statement in DuckDB SQL for the report lines (delimiter ", "), used by the tests.
+def _alert_report_sql() -> str:
+    from packetlens.operators.detect import ALERTS_CTE
+
+    return f"""WITH {ALERTS_CTE}
+SELECT sid || ', ' || src_ip || ':' || rule_src_port || ', ' || dst_ip || ':' || rule_dst_port
+  || chr(9) || CAST(count(*) AS VARCHAR) AS line
+FROM alerts GROUP BY sid, src_ip, rule_src_port, dst_ip, rule_dst_port"""
+
+
+ALERT_REPORT_SQL = _alert_report_sql()

@@ -48,3 +48,21 @@ def write_compiled_rules(compiled: DataFrame, path: str) -> DataFrame:
     """Write the compiled rule table (bad rules included, with their status) and read it back."""
     compiled.write.mode("overwrite").parquet(path)
     return compiled.sparkSession.read.parquet(path)
+
+
+# Reference statement in DuckDB SQL for the exported field rows, used by the tests.
+def _packet_field_export_sql() -> str:
+    from packetlens.operators.decode import _with_packets
+
+    return _with_packets(
+        """SELECT file_id, "offset", src_ip, dst_ip, protocol,
+  CASE WHEN status = 'ok' AND protocol = 'tcp' THEN src_port END AS tcp_src_port,
+  CASE WHEN status = 'ok' AND protocol = 'tcp' THEN dst_port END AS tcp_dst_port,
+  CASE WHEN status = 'ok' AND protocol = 'udp' THEN src_port END AS udp_src_port,
+  CASE WHEN status = 'ok' AND protocol = 'udp' THEN dst_port END AS udp_dst_port,
+  CASE WHEN status = 'ok' AND octet_length(payload) > 0 THEN lower(hex(payload)) END AS data
+FROM packets"""
+    )
+
+
+PACKET_FIELD_EXPORT_SQL = _packet_field_export_sql()
