@@ -26,19 +26,20 @@ def byte_length(b: Column | str) -> Column:
     return F.octet_length(_col(b))
 
 
-def hex_prefix(b: Column | str, n: int) -> Column:
-    """Upper-case hex of the first ``n`` bytes (two characters per byte).
+def uint_be_at(b: Column | str, offset: Column | int, width: int) -> Column:
+    """Big-endian unsigned integer of ``width`` bytes at ``offset``, with no length check.
 
-    Decoders compute this once per frame and cut every header field out of it,
-    which keeps the per-field work to a substring and a base conversion.
+    Converts only the field's own bytes, so a field referenced many times
+    (Catalyst inlines decoded columns into pushed-down filters) stays cheap.
+    Callers guard the offset.
     """
-    return F.hex(F.substring(_col(b), 1, n))
+    return F.conv(F.hex(_col(b).substr(_lit(offset) + 1, F.lit(width))), 16, 10).cast("long")
 
 
-def uint_from_hex(h: Column, offset: Column | int, width: int) -> Column:
-    """Big-endian unsigned integer of ``width`` bytes at byte ``offset`` of a hex string."""
-    start = _lit(offset) * 2 + 1
-    return F.conv(h.substr(start, F.lit(2 * width)), 16, 10).cast("long")
+def dotted_quad_at(b: Column | str, offset: Column | int) -> Column:
+    """IPv4 address at byte ``offset`` of a binary value as dotted decimal text (no length check)."""
+    off = _lit(offset)
+    return F.concat_ws(".", *[uint_be_at(b, off + i, 1).cast("string") for i in range(4)])
 
 
 def uint_be(b: Column | str, offset: Column | int, width: int) -> Column:
@@ -58,13 +59,6 @@ def uint_le(b: Column | str, offset: int, width: int) -> Column:
     return F.when(byte_length(b) >= offset + width, value)
 
 
-def dotted_quad_from_hex(h: Column, offset: Column | int) -> Column:
-    """IPv4 address at byte ``offset`` of a hex string as dotted decimal text."""
-    off = _lit(offset)
-    parts = [uint_from_hex(h, off + i, 1).cast("string") for i in range(4)]
-    return F.concat_ws(".", *parts)
-
-
 def lower_hex(b: Column | str) -> Column:
     """Lower-case hex text of a binary value, two digits per byte."""
     return F.lower(F.hex(_col(b)))

@@ -13,7 +13,12 @@ through the byte positions of all rows at once.  Patterns longer than 64
 bytes use Python integers as arbitrarily long words, row by row.
 
 It is meant as the verification step after a cheap exact prefilter (see
-``packetlens.operators.search``), so it sees only the candidate pairs.
+``packetlens.operators.search``), so it sees only the candidate pairs.  It
+also narrows each value to the windows that can hold a match: split the
+pattern of length ``m`` into ``k + 1`` disjoint pieces; a match leaves one
+piece intact, and it then lies within ``m + 3k`` bytes around an exact
+occurrence of that piece.  Only the merged windows are searched, unless
+they would cover a good part of the value anyway.
 """
 
 from __future__ import annotations
@@ -38,6 +43,7 @@ if cloudpickle is not None and hasattr(cloudpickle, "register_pickle_by_value"):
 
 WORD_BITS = 64
 SCALAR_TAIL_ROWS = 16  # below this many running rows, per-row Python beats numpy's per-step overhead
+MAX_WINDOWS = 256  # beyond this many piece occurrences a value is searched whole
 
 
 def _as_bytes(v) -> bytes | None:
@@ -134,11 +140,41 @@ def _match_batch(texts: list[bytes], patterns: list[bytes], ks: np.ndarray) -> n
     return found
 
 
+def match_windows(text: bytes, pattern: bytes, k: int) -> list[tuple[int, int]]:
+    """Merged ``[start, end)`` ranges of ``text`` that hold every match within ``k`` edits.
+
+    Requires ``len(pattern) > k``.  Empty when no piece of the pattern occurs
+    (no match is possible); the whole text when the windows would cover a
+    good part of it anyway.
+    """
+    m, n = len(pattern), len(text)
+    width = m + 3 * k
+    most = min(MAX_WINDOWS, n // (4 * width))
+    spans: list[tuple[int, int]] = []
+    for j in range(k + 1):
+        lo, hi = j * m // (k + 1), (j + 1) * m // (k + 1)
+        piece = pattern[lo:hi]
+        i = text.find(piece)
+        while i >= 0:
+            if len(spans) >= most:
+                return [(0, n)]
+            spans.append((max(0, i - lo - k), min(n, i - lo + m + 2 * k)))
+            i = text.find(piece, i + 1)
+    spans.sort()
+    merged: list[tuple[int, int]] = []
+    for a, b in spans:
+        if merged and a <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], b))
+        else:
+            merged.append((a, b))
+    return merged
+
+
 def match_within_edits(values: pd.Series, patterns: pd.Series, ks: pd.Series) -> pd.Series:
     """Row-wise approximate containment over pandas Series (nulls give False)."""
     n = len(values)
     out = np.zeros(n, dtype=bool)
-    short_idx, short_t, short_p, short_k = [], [], [], []
+    seg_row, seg_t, seg_p, seg_k = [], [], [], []
     for r in range(n):
         t, p, k = _as_bytes(values.iat[r]), _as_bytes(patterns.iat[r]), ks.iat[r]
         if t is None or p is None or k is None or pd.isna(k) or len(t) == 0:
@@ -148,18 +184,21 @@ def match_within_edits(values: pd.Series, patterns: pd.Series, ks: pd.Series) ->
             continue
         if len(p) <= k:
             out[r] = True
-        elif len(t) < len(p) - k:
             continue
-        elif len(p) <= WORD_BITS:
-            short_idx.append(r)
-            short_t.append(t)
-            short_p.append(p)
-            short_k.append(k)
-        else:
-            out[r] = _match_long(t, p, k)
-    if short_idx:
-        found = _match_batch(short_t, short_p, np.asarray(short_k, dtype=np.int64))
-        out[np.asarray(short_idx)] = found
+        if len(t) < len(p) - k:
+            continue
+        for a, b in match_windows(t, p, k):
+            if len(p) <= WORD_BITS:
+                seg_row.append(r)
+                seg_t.append(t[a:b])
+                seg_p.append(p)
+                seg_k.append(k)
+            elif _match_long(t[a:b], p, k):
+                out[r] = True
+                break
+    if seg_row:
+        found = _match_batch(seg_t, seg_p, np.asarray(seg_k, dtype=np.int64))
+        np.logical_or.at(out, np.asarray(seg_row), found)
     return pd.Series(out)
 
 

@@ -2,10 +2,12 @@
 
 Every function takes a DataFrame with a binary ``frame`` column, passes all
 other columns through and adds the decoded fields.  The decoders are pure
-column expressions: the first 88 bytes of each frame are turned into hex once
-(enough for a 60-byte IPv4 header plus the TCP data-offset byte) and every
-field is cut out of that string, so the whole decode is one projection inside
-whole-stage generated code, with no Python on the executors.
+column expressions: each field converts only its own one or two bytes, so the
+whole decode is one projection inside whole-stage generated code, with no
+Python on the executors.  Filters on decoded columns (such as the status) are
+pushed below the projection with every field inlined, and filters get no
+common-subexpression elimination; reading each field from its own bytes keeps
+such a filter cheap.
 
 Offsets count from 0 and numbers are big-endian, as on the wire.  Fields
 whose bytes lie past the end of the frame are NULL.
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packetlens.functions.binary import dotted_quad_from_hex, uint_from_hex
+from packetlens.functions.binary import dotted_quad_at, uint_be_at
 
 # EtherType values (hex) that mark an Ethernet II frame; they are tested before
 # the IEEE 802.3 length rule.
@@ -32,7 +34,6 @@ IPV4_MIN_FRAME = 34  # Ethernet header plus the IPv4 fields read (up to the dest
 UDP_HEADER = 8
 IP_PROTO_TCP = 6
 IP_PROTO_UDP = 17
-HEADER_HEX_BYTES = 88  # 14 + 60-byte IPv4 header + 14 bytes of TCP header
 
 
 
@@ -44,19 +45,19 @@ def _len() -> Column:
     return F.octet_length(_frame())
 
 
-def _hex() -> Column:
-    """Hex text of the header bytes, computed once per frame by subexpression elimination."""
-    return F.hex(F.substring(_frame(), 1, HEADER_HEX_BYTES))
+def _be(offset: Column | int, width: int) -> Column:
+    """Unsigned big-endian field of the frame (callers guard the offset)."""
+    return uint_be_at(_frame(), offset, width)
 
 
 def _u(offset: Column | int, width: int) -> Column:
     """Unsigned field at ``offset``; NULL unless the frame holds all its bytes."""
     off = offset if isinstance(offset, Column) else F.lit(offset)
-    return F.when(_len() >= off + width, uint_from_hex(_hex(), off, width).cast("int"))
+    return F.when(_len() >= off + width, _be(off, width).cast("int"))
 
 
 def ethernet_columns() -> dict[str, Column]:
-    ether_type = F.when(_len() >= ETHERNET_HEADER, uint_from_hex(_hex(), 12, 2).cast("int"))
+    ether_type = F.when(_len() >= ETHERNET_HEADER, _be(12, 2).cast("int"))
     body = _len() - ETHERNET_HEADER
     link_kind = (
         F.when(ether_type.isin(*ETHERNET_II_TYPES), "ethernet_ii")
@@ -73,20 +74,20 @@ def decode_ethernet(frames: DataFrame) -> DataFrame:
 
 
 def _is_ipv4() -> Column:
-    ether_type = F.when(_len() >= ETHERNET_HEADER, uint_from_hex(_hex(), 12, 2))
+    ether_type = F.when(_len() >= ETHERNET_HEADER, _be(12, 2))
     return (ether_type == ETHERTYPE_IPV4) & (_len() >= IPV4_MIN_FRAME)
 
 
 def ipv4_columns() -> dict[str, Column]:
     ipv4 = _is_ipv4()
-    ihl = (uint_from_hex(_hex(), 14, 1).bitwiseAND(15) * 4).cast("int")
-    total = uint_from_hex(_hex(), 16, 2).cast("int")
+    ihl = (_be(14, 1).bitwiseAND(15) * 4).cast("int")
+    total = _be(16, 2).cast("int")
     return {
         "ihl": F.when(ipv4, ihl),
         "ip_payload_len": F.when(ipv4, total - ihl),
-        "ip_proto": F.when(ipv4, uint_from_hex(_hex(), 23, 1).cast("int")),
-        "src_ip": F.when(ipv4, dotted_quad_from_hex(_hex(), 26)),
-        "dst_ip": F.when(ipv4, dotted_quad_from_hex(_hex(), 30)),
+        "ip_proto": F.when(ipv4, _be(23, 1).cast("int")),
+        "src_ip": F.when(ipv4, dotted_quad_at(_frame(), 26)),
+        "dst_ip": F.when(ipv4, dotted_quad_at(_frame(), 30)),
     }
 
 

@@ -3,10 +3,12 @@
 ``detect_alerts`` runs the whole pipeline from the raw tables in one pass
 over the capture records:
 
-1. every record is decoded with built-in expressions (no shuffle);
+1. every record is decoded with built-in expressions where it is read (no
+   shuffle; an input read by fewer tasks than there are cores is small and
+   is first spread over them);
 2. inspectable packets are broadcast-joined with the usable rules, and in
    the same left outer join every corrupt record is kept as a *marker* row
-   (it never matches a rule);
+   (it has no join key, so it never matches a rule);
 3. the join output, alerts plus markers, is small compared with the frames,
    so it is materialised in the shared checkpoint folder;
 4. the first corrupt offset of each file comes from the markers (a ``min``
@@ -38,7 +40,7 @@ from packetlens.operators.detect import (
     rule_side,
 )
 from packetlens.operators.rules import compile_rules
-from packetlens.session import cut_lineage
+from packetlens.session import cut_lineage, spread_if_narrow
 from packetlens.sources.captures import (
     MAX_BROADCAST_FILES,
     bad_length,
@@ -53,6 +55,12 @@ from packetlens.sources.rules import parse_rules
 from packetlens.sources.tables import CaptureTables
 
 
+# Packet columns the rule join and the alert rows need (frames are not carried).
+PROBE_COLUMNS = [
+    "file_id", "offset", "ts", "protocol", "src_ip", "dst_ip", "src_port", "dst_port", "payload", "corrupt", "reason",
+]
+
+
 def compiled_rules(rule_lines: DataFrame) -> DataFrame:
     """Parse and compile rule lines (``rules_compile`` rows with ``text`` and ``tokens``)."""
     return compile_rules(parse_rules(rule_lines))
@@ -79,9 +87,16 @@ def alert_hits(records: DataFrame, rules: DataFrame, k: int = 0, max_broadcast_r
     columns plus ``corrupt`` and ``reason``; copies are not yet removed and
     stops not yet applied (see :func:`resolve_alerts`).
     """
-    packets = decode_packets(record_frames(records))
-    candidates = packets.filter(((F.col("status") == "ok") & ~F.col("corrupt")) | F.col("corrupt"))
-    condition = header_applies() & payload_applies(k) & ~F.col("corrupt")
+    # A large input is decoded where it is read; only an input read by fewer
+    # tasks than there are cores (hence small) is spread first.
+    packets = decode_packets(record_frames(spread_if_narrow(records)))
+    # No filter before the join: Catalyst would push it below the decoding
+    # projection with every decoded field inlined.  Instead only inspectable,
+    # intact packets get a join key; the others find no rule and, unless they
+    # are corrupt markers, are dropped after the join.
+    probe_protocol = F.when((F.col("status") == "ok") & ~F.col("corrupt"), F.col("protocol"))
+    candidates = packets.withColumn("protocol", probe_protocol).select(*PROBE_COLUMNS)
+    condition = header_applies() & payload_applies(k)
     joined = join_rules(candidates, rules, condition, how="left", max_broadcast_rules=max_broadcast_rules)
     # Two conjuncts, so Spark evaluates the first below the Python matcher
     # (which then sees only rule hits and markers, never every packet).

@@ -38,14 +38,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a small intermediate result feeds two branches of a plan: the
     expensive scan that produced it runs once, and a lost executor does not
-    force a recomputation from the raw input.
+    force a recomputation from the raw input.  The plan runs exactly once
+    (an RDD checkpoint would compute it a second time to write it), and the
+    reread table is columnar, so later filters and projections reach its
+    scan.  The schema is given on reading, so an empty result rereads too.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
@@ -56,6 +61,23 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def spread_if_narrow(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its input is read by fewer tasks.
+
+    A large input is read by many more tasks than there are cores, and is
+    returned unchanged (no shuffle).  A small input stored in a few large row
+    groups can be read by a single task, which would then run every
+    CPU-heavy step of a narrow plan alone; such an input is small by
+    definition, so spreading it costs one cheap shuffle.  ``source`` is the
+    scan whose task count decides (default ``df``); pass a plain table read,
+    since counting partitions plans the DataFrame.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if (source if source is not None else df).rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast when its row count is proven to be at most ``max_rows``.
 

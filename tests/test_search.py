@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from packetlens.functions.edit_distance import match_within_edits
+from packetlens.functions.edit_distance import match_windows, match_within_edits
 from packetlens.operators.search import approx_contains, approx_prefilter, contains_bytes, search_range
 
 KNOWN = [
@@ -69,6 +69,62 @@ def test_batched_matcher_equals_brute_force():
     assert got.tolist() == expected
 
 
+def within_k_dp(text: bytes, pattern: bytes, k: int) -> bool:
+    """Plain dynamic programme over the text where a match may start at any byte."""
+    m = len(pattern)
+    col = list(range(m + 1))
+    for c in text:
+        new = [0] * (m + 1)
+        for i in range(1, m + 1):
+            new[i] = min(col[i - 1] + (c != pattern[i - 1]), col[i] + 1, new[i - 1] + 1)
+        if new[m] <= k:
+            return True
+        col = new
+    return False
+
+
+def _planted_cases(n: int, seed: int):
+    """Long values with near copies of the pattern planted (windows and whole-value fallback)."""
+    rng = random.Random(seed)
+    cases = []
+    for _ in range(n):
+        alphabet = rng.choice([b"ab", b"abcd", bytes(range(256))])
+        text = bytearray(rng.choice(alphabet) for _ in range(rng.randint(200, 3000)))
+        m = rng.choice([2, 3, 4, 6, 9, 16, 40, 64, 70])
+        pattern = bytes(rng.choice(alphabet) for _ in range(m))
+        k = rng.randint(1, 3)
+        for _ in range(rng.randint(0, 3)):
+            copy = bytearray(pattern)
+            for _ in range(rng.randint(0, k + 1)):
+                op, i = rng.randrange(3), rng.randrange(len(copy))
+                if op == 0:
+                    copy[i] = rng.choice(alphabet)
+                elif op == 1 and len(copy) > 1:
+                    del copy[i]
+                else:
+                    copy.insert(i, rng.choice(alphabet))
+            at = rng.randrange(len(text))
+            text[at:at] = copy
+        cases.append((bytes(text), pattern, k))
+    return cases
+
+
+def test_windowed_matcher_equals_dynamic_programme():
+    cases = _planted_cases(120, 5)
+    got = match_within_edits(pd.Series([c[0] for c in cases]), pd.Series([c[1] for c in cases]), pd.Series([c[2] for c in cases]))
+    expected = [within_k_dp(t, p, k) for t, p, k in cases]
+    assert got.tolist() == expected
+    assert any(expected) and not all(expected)
+
+
+def test_match_windows_cover_planted_match():
+    text = bytes(1000) + b"abXdef" + bytes(1000)
+    windows = match_windows(text, b"abcdef", 1)
+    assert windows and all(b - a < 20 for a, b in windows)
+    assert any(a <= 1000 and b >= 1006 for a, b in windows)
+    assert match_windows(bytes(100), b"xyzw", 1) == []
+
+
 def test_long_patterns_and_nulls():
     rng = random.Random(3)
     text = bytes(rng.getrandbits(8) for _ in range(300))
