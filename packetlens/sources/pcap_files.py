@@ -62,6 +62,8 @@ if cloudpickle is not None and hasattr(cloudpickle, "register_pickle_by_value"):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_SPLIT_BYTES = 4096
+MIN_CHAIN = 8  # record headers a guessed entry must chain through
+MAX_TIME_STEP = 86400  # seconds between consecutive records of a guessed chain
 _HEADER = "<IIII"  # ts_sec, ts_usec, incl_len, orig_len
 
 FILE_SCHEMA = StructType(
@@ -168,6 +170,40 @@ def _walk(buf: bytes, base: int, entry: int, end: int, size: int, strict: bool):
     return o, None
 
 
+def _guess_chain(f, buf: bytes, base: int, entry: int, end: int, size: int) -> int | None:
+    """Exit of a plausible record chain from ``entry``, or None.
+
+    The chain must run past ``end`` and hold at least ``MIN_CHAIN`` record
+    headers (or reach the end of the file), and consecutive capture times
+    may differ by at most ``MAX_TIME_STEP`` seconds.  One misaligned header
+    often reads as a large captured length that jumps past the range in one
+    step; and a chain read 4 bytes early advances in step with the true one
+    whenever captured and wire lengths are equal, but its seconds are the
+    true microsecond fields, which jump about.  Headers beyond ``buf`` are
+    read from ``f``.  Only a guess: the verification pass checks every entry
+    against the chain before it.
+    """
+    o, n, exit_, last_ts = entry, 0, None, None
+    while o < size and (o < end or n < MIN_CHAIN):
+        if o + RECORD_HEADER_BYTES > size:
+            return None
+        at = o - base
+        head = buf[at:at + RECORD_HEADER_BYTES]
+        if len(head) < RECORD_HEADER_BYTES:
+            head = bytes(f.read_at(RECORD_HEADER_BYTES, o))
+        ts, _, incl, orig = struct.unpack(_HEADER, head)
+        if incl < 1 or incl > MAX_RECORD_BYTES or orig < incl or o + RECORD_HEADER_BYTES + incl > size:
+            return None
+        if last_ts is not None and abs(ts - last_ts) > MAX_TIME_STEP:
+            return None
+        last_ts = ts
+        o += RECORD_HEADER_BYTES + incl
+        n += 1
+        if exit_ is None and o >= end:
+            exit_ = o
+    return exit_
+
+
 def _range_bounds(size: int, split_no: int, split_size: int) -> tuple[int, int]:
     start = max(split_no * split_size, PCAP_HEADER_BYTES)
     return start, min((split_no + 1) * split_size, size)
@@ -181,17 +217,19 @@ def _boundaries(split_size: int):
             rows = []
             for r in pdf.itertuples(index=False):
                 start, end = _range_bounds(r.size, r.split_no, split_size)
-                buf = _read(r.location, start, min(end + RECORD_HEADER_BYTES, r.size) - start)
                 entry = exit_ = stop = None
-                if r.split_no == 0:
-                    entry = PCAP_HEADER_BYTES
-                    exit_, stop = _walk(buf, start, entry, end, r.size, strict=False)
-                else:
-                    for c in range(start, end):
-                        e, _ = _walk(buf, start, c, end, r.size, strict=True)
-                        if e is not None:
-                            entry, exit_ = c, e
-                            break
+                with _open(r.location) as f:
+                    length = min(end + RECORD_HEADER_BYTES, r.size) - start
+                    buf = bytes(f.read_at(length, start)) if length > 0 else b""
+                    if r.split_no == 0:
+                        entry = PCAP_HEADER_BYTES
+                        exit_, stop = _walk(buf, start, entry, end, r.size, strict=False)
+                    else:
+                        for c in range(start, end):
+                            e = _guess_chain(f, buf, start, c, end, r.size)
+                            if e is not None:
+                                entry, exit_ = c, e
+                                break
                 rows.append((r.file_id, r.split_no, entry, exit_, stop))
             yield pd.DataFrame(rows, columns=["file_id", "split_no", "entry", "exit", "stop"]).astype(
                 {"file_id": "int64", "split_no": "int64", "entry": "Int64", "exit": "Int64", "stop": "Int64"}
@@ -282,11 +320,21 @@ def _records(split_size: int):
 
 
 def file_ranges(files: DataFrame, split_size: int) -> DataFrame:
-    """One row per byte range of each readable file, spread over tasks by a hash of the range."""
+    """One row per byte range of each readable file."""
     n = F.greatest(F.ceil(F.col("size") / F.lit(split_size)), F.lit(1)).cast("long")
-    ranges = files.filter("readable").withColumn("split_no", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
-    parts = files.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return ranges.repartition(int(parts), "file_id", "split_no")
+    return files.filter("readable").withColumn("split_no", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
+
+
+def spread_ranges(ranges: DataFrame) -> DataFrame:
+    """Spread range rows over tasks by a hash of the range.
+
+    A range row is a few bytes but stands for reading up to a split of file
+    bytes, so the rows are spread by an explicit partition count, which
+    adaptive execution leaves as it is (it would merge such small shuffle
+    partitions into one task).
+    """
+    parts = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(parts, "file_id", "split_no")
 
 
 def scan_pcap_files(files: DataFrame, split_size: int) -> DataFrame:
@@ -302,18 +350,17 @@ def scan_pcap_files(files: DataFrame, split_size: int) -> DataFrame:
     probed = cut_lineage(listing.mapInPandas(_probe_files, FILE_SCHEMA))
     ranges = cut_lineage(file_ranges(probed, split_size))
 
-    bounds = cut_lineage(ranges.mapInPandas(_boundaries(split_size), BOUNDARY_SCHEMA))
+    bounds = cut_lineage(spread_ranges(ranges).mapInPandas(_boundaries(split_size), BOUNDARY_SCHEMA))
     while True:
         with_size = bounds.join(ranges.select("file_id", "split_no", "size"), ["file_id", "split_no"])
         verdicts = cut_lineage(with_size.groupBy("file_id").applyInPandas(_verify(split_size), VERDICT_SCHEMA))
         requests = verdicts.filter(F.col("state") == "request")
         if requests.isEmpty():
             break
-        redo = (
+        redo = spread_ranges(
             requests.select("file_id", "split_no", "entry")
             .join(ranges.select("file_id", "split_no", "location", "size"), ["file_id", "split_no"])
-            .mapInPandas(_forced(split_size), BOUNDARY_SCHEMA)
-        )
+        ).mapInPandas(_forced(split_size), BOUNDARY_SCHEMA)
         bounds = cut_lineage(
             bounds.join(requests.select("file_id", "split_no"), ["file_id", "split_no"], "left_anti").unionByName(redo)
         )
@@ -322,7 +369,7 @@ def scan_pcap_files(files: DataFrame, split_size: int) -> DataFrame:
     work = confirmed.join(bounds.select("file_id", "split_no", "exit", "stop"), ["file_id", "split_no"]).join(
         ranges.select("file_id", "split_no", "path", "location", "size"), ["file_id", "split_no"]
     )
-    records = work.mapInPandas(_records(split_size), RECORD_SCHEMA)
+    records = spread_ranges(work).mapInPandas(_records(split_size), RECORD_SCHEMA)
     return records.select(
         "file_id",
         "path",

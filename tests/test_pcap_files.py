@@ -71,3 +71,33 @@ def test_split_size_must_be_reasonable(spark, tmp_path):
     _, listing = _files(tmp_path)
     with pytest.raises(ValueError):
         scan_pcap_files(spark.createDataFrame(listing, "file_id bigint, path string, location string"), 100)
+
+
+def test_guessed_entries_skip_chains_read_four_bytes_early(tmp_path):
+    """Captured length equal to wire length lets a read 4 bytes early chain along; times expose it."""
+    import pandas as pd
+
+    from packetlens.sources.pcap_files import _boundaries
+
+    rng = random.Random(9)
+    data, starts, ts = bytearray(CLASSIC_HEADER), [], 1_772_000_000
+    for _ in range(600):
+        frame = bytes(rng.getrandbits(8) for _ in range(rng.randint(40, 400)))
+        ts += rng.randint(0, 3)
+        starts.append(len(data))
+        data += struct.pack("<IIII", ts, rng.randrange(1_000_000), len(frame), len(frame)) + frame
+    path = tmp_path / "same_lengths.pcap"
+    path.write_bytes(bytes(data))
+    split = 8192
+    n = (len(data) + split - 1) // split
+    ranges = pd.DataFrame(
+        {"file_id": [1] * n, "split_no": list(range(n)), "location": [str(path)] * n, "size": [len(data)] * n}
+    )
+    got = next(_boundaries(split)([ranges]))
+    for r in got.itertuples(index=False):
+        if r.split_no == 0:
+            continue
+        lo, hi = r.split_no * split, min((r.split_no + 1) * split, len(data))
+        expected = next((s for s in starts if lo <= s < hi), None)
+        if expected is not None and expected + 8 * 460 < len(data):
+            assert r.entry == expected
