@@ -10,7 +10,8 @@ Physical plan
 -------------
 The rule table comes from rule feeds and does not grow with the traffic, so
 it is the build side of a broadcast hash join, after a check that its row
-count is within ``MAX_BROADCAST_RULES``.  Each packet is probed twice, once
+count and estimated bytes are within ``MAX_BROADCAST_RULES`` and
+``MAX_BROADCAST_RULE_BYTES``.  Each packet is probed twice, once
 under its destination port and once under the wildcard bucket ``-1``
 (``explode`` of a two-element array), so the hash key is
 ``(protocol, port bucket)`` and only the rules that can apply are tested.
@@ -33,6 +34,7 @@ from packetlens.operators.search import approx_prefilter
 from packetlens.session import row_count_at_most
 
 MAX_BROADCAST_RULES = 500_000
+MAX_BROADCAST_RULE_BYTES = 256 * 1024 * 1024  # estimated row data of one broadcast piece
 
 RULE_SIDE_COLUMNS = [
     "feed", "line_no", "sid", "rule_protocol", "rule_src_ip", "rule_dst_ip",
@@ -103,20 +105,32 @@ def payload_verified(k: int = 0) -> Column:
     return (F.col("pattern_len") == 0) | within_edits(F.col("payload"), F.col("pattern"), k)
 
 
-def rule_chunks(rules: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> list[DataFrame]:
+def _row_bytes(rules: DataFrame) -> Column:
+    """Estimated size of a rule row: its strings and binaries plus a fixed part per column."""
+    varying = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in rules.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    return reduce(lambda a, b: a + b, varying, F.lit(8 * len(rules.columns))).cast("long")
+
+
+def rule_chunks(rules: DataFrame, max_rows: int = MAX_BROADCAST_RULES, max_bytes: int = MAX_BROADCAST_RULE_BYTES) -> list[DataFrame]:
     """Split a rule table into pieces of proven size for broadcasting.
 
-    Normally a single piece.  A larger rule set is split by a hash of
-    ``(feed, line_no)``; the split is checked with a count per piece and
-    refined until every piece is within ``max_rows``.
+    Normally a single piece.  A rule set with more than ``max_rows`` rows or
+    more than ``max_bytes`` of row data is split by a hash of ``(feed,
+    line_no)``; the split is checked with a count and a byte sum per piece
+    and refined until every piece is within both bounds.  Rule tables do not
+    grow with the traffic, so the checks are cheap.
     """
     if row_count_at_most(rules, max_rows):
-        return [rules]
-    pieces = 2 * (rules.count() // max_rows + 1)
+        total = rules.agg(F.sum(_row_bytes(rules))).first()[0] or 0
+        if total <= max_bytes:
+            return [rules]
+    stats = rules.agg(F.count(F.lit(1)), F.sum(_row_bytes(rules))).first()
+    pieces = 2 * max(stats[0] // max_rows + 1, (stats[1] or 0) // max_bytes + 1)
     while True:
         keyed = rules.withColumn("_piece", F.pmod(F.xxhash64("feed", "line_no"), F.lit(pieces)))
-        largest = keyed.groupBy("_piece").count().agg(F.max("count")).first()[0]
-        if largest <= max_rows:
+        per_piece = keyed.groupBy("_piece").agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(rules)).alias("bytes"))
+        largest = per_piece.agg(F.max("n"), F.max("bytes")).first()
+        if largest[0] <= max_rows and largest[1] <= max_bytes:
             return [keyed.filter(F.col("_piece") == i).drop("_piece") for i in range(pieces)]
         pieces *= 2
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from packetlens.operators import decode as decode_ops
 from packetlens.operators import reports
+from packetlens.operators.timing import capture_gaps as find_capture_gaps
 from packetlens.operators.detect import ALERT_COLUMNS, JOIN_COLUMNS, count_alerts, header_join
 from packetlens.operators.rules import COMPILED_COLUMNS, duplicate_sids as find_duplicate_sids
 from packetlens.operators.rules import status_summary as rule_status_counts
@@ -81,6 +82,11 @@ def packet_count_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return captures.count_packets_by_file(t.capture_files, t.capture_records)
 
 
+def capture_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per readable file, records whose capture time steps back or jumps forward over an hour."""
+    return find_capture_gaps(_frames(spark, base_dir))
+
+
 # Decoding
 
 

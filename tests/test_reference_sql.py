@@ -12,7 +12,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from packetlens.operators import decode, detect, reports, rules, search
+from packetlens.operators import decode, detect, reports, rules, search, timing
 from packetlens.plans import jobs
 from packetlens.sources import captures
 
@@ -23,6 +23,7 @@ CASES = {
     "packet_count": (jobs.packet_count, captures.PACKET_COUNT_SQL),
     "packet_count_by_file": (jobs.packet_count_by_file, captures.PACKET_COUNT_BY_FILE_SQL),
     "capture_ingest": (jobs.capture_ingest, captures.PCAP_SCAN_SQL),
+    "capture_gaps": (jobs.capture_gaps, timing.CAPTURE_GAPS_SQL),
     "ethernet_decode": (jobs.ethernet_decode, decode.ETHERNET_DECODE_SQL),
     "ipv4_decode": (jobs.ipv4_decode, decode.IPV4_DECODE_SQL),
     "tcp_decode": (jobs.tcp_decode, decode.TCP_DECODE_SQL),
