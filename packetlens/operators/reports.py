@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packetlens.operators.detect import ALERTS_CTE
+from packetlens.operators.detect import ALERTS_CTE, MAX_BROADCAST_RULES
+from packetlens.session import broadcast_if_bounded
 
 HOUR_MICROS = 3_600_000_000
 WORD_SEPARATOR = r"[ \t\n\r\f]+"
@@ -74,6 +75,23 @@ def alerts_by_sensor(alerts: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def alerts_by_protocol(alerts: DataFrame, compiled: DataFrame) -> DataFrame:
+    """Alerts per ``(sid, protocol)``: which transport each signature fired on.
+
+    The protocol is the matched rule's, which the header join makes equal to
+    the packet's.  Alerts are counted per rule line first, so the join with
+    the rule table sees one row per fired rule line, and the rule table is
+    broadcast only below a checked row count.
+    """
+    per_rule = alerts.groupBy("feed", "line_no", "sid").agg(F.count(F.lit(1)).alias("n"))
+    rules, _ = broadcast_if_bounded(compiled.select("feed", "line_no", "protocol"), MAX_BROADCAST_RULES)
+    return (
+        per_rule.join(rules, ["feed", "line_no"])
+        .groupBy("sid", "protocol")
+        .agg(F.sum("n").cast("long").alias("alerts"))
+    )
+
+
 def rules_never_fired(compiled: DataFrame, alerts: DataFrame) -> DataFrame:
     """Usable rule rows with no alert: ``feed, line_no, sid, pattern_len``."""
     fired = alerts.select("feed", "line_no").distinct()
@@ -109,6 +127,9 @@ FROM alerts GROUP BY ALL"""
 ALERT_COUNTS_BY_SENSOR_SQL = f"""WITH {ALERTS_CTE}
 SELECT a.sensor, s.sid, count(*) AS alerts FROM alerts s JOIN audit a USING (file_id) GROUP BY a.sensor, s.sid"""
 
+ALERTS_BY_PROTOCOL_SQL = f"""WITH {ALERTS_CTE}
+SELECT a.sid, r.protocol, count(*) AS alerts FROM alerts a JOIN rules r USING (feed, line_no) GROUP BY a.sid, r.protocol"""
+
 RULE_NEVER_FIRED_SQL = f"""WITH {ALERTS_CTE}
 SELECT feed, line_no, sid, pattern_len FROM rules r WHERE status = 'ok'
   AND NOT EXISTS (SELECT 1 FROM alerts a WHERE a.feed = r.feed AND a.line_no = r.line_no)"""

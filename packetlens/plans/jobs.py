@@ -254,6 +254,12 @@ def alert_counts_by_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.alerts_by_sensor(alerts, files)
 
 
+def alert_counts_by_protocol(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts per signature and transport (tcp or udp)."""
+    t = load_tables(spark, base_dir)
+    return reports.alerts_by_protocol(detection.detect_alerts(t), detection.compiled_rules(t.rule_lines))
+
+
 def rule_never_fired(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable rules that raised no alert over the whole input."""
     t = load_tables(spark, base_dir)

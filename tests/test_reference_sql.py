@@ -47,6 +47,7 @@ CASES = {
     "alerts_by_hour": (jobs.alerts_by_hour, reports.ALERTS_BY_HOUR_SQL),
     "alert_counts_by_sensor": (jobs.alert_counts_by_sensor, reports.ALERT_COUNTS_BY_SENSOR_SQL),
     "rule_never_fired": (jobs.rule_never_fired, reports.RULE_NEVER_FIRED_SQL),
+    "alert_counts_by_protocol": (jobs.alert_counts_by_protocol, reports.ALERTS_BY_PROTOCOL_SQL),
 }
 
 
