@@ -39,7 +39,9 @@ from packetlens.operators.detect import (
     payload_verified,
     rule_side,
 )
+from packetlens.functions.edit_distance import within_edits
 from packetlens.operators.rules import compile_rules
+from packetlens.operators.search import SEARCH_COLUMNS, approx_prefilter, contains_bytes, search_range
 from packetlens.session import cut_lineage, spread_if_narrow
 from packetlens.sources.captures import (
     MAX_BROADCAST_FILES,
@@ -106,8 +108,14 @@ def alert_hits(records: DataFrame, rules: DataFrame, k: int = 0, max_broadcast_r
     )
 
 
-def resolve_alerts(hits: DataFrame, catalogue: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """Alerts of readable files before each file's first corrupt record, copies removed."""
+def resolve_alerts(
+    hits: DataFrame, catalogue: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES, columns: list[str] = ALERT_COLUMNS
+) -> DataFrame:
+    """Hit rows of readable files before each file's first corrupt record, copies removed.
+
+    ``hits`` are rows keyed by ``file_id, offset`` plus one marker row
+    (``corrupt`` true) per corrupt record; ``columns`` are kept.
+    """
     stops = hits.filter("corrupt").groupBy("file_id").agg(F.min("offset").alias("stop_offset"))
     files = readable_files(catalogue).select("file_id").join(stops, "file_id", "left")
     files = per_file_side(files, catalogue_is_small(catalogue, max_broadcast_files))
@@ -115,11 +123,45 @@ def resolve_alerts(hits: DataFrame, catalogue: DataFrame, max_broadcast_files: i
         hits.filter(~F.col("corrupt"))
         .join(files, "file_id")
         .filter(before_stop(F.col("offset"), F.col("stop_offset")))
-        .select(*ALERT_COLUMNS)
+        .select(*columns)
         .distinct()
     )
 
 
+def search_records(
+    tables: CaptureTables, pattern: bytes, k: int = 0, offset: int = 0, length: int | None = None
+) -> DataFrame:
+    """Scanned inspectable packets whose payload range holds ``pattern`` (within ``k`` edits).
+
+    The same rows as ``search``/``search_approx`` over the scanned packet
+    table, planned like the detection job: the pattern is tested on the raw
+    records where they are read, and only hits and corrupt-record markers
+    are materialised; copies are removed and each file's stop is applied on
+    those few rows, so frame bytes are never shuffled.  Columns are
+    ``SEARCH_COLUMNS``.
+    """
+    if k > 0 and len(pattern) < 1:
+        raise ValueError("approximate search needs a pattern of at least one byte")
+    packets = decode_packets(record_frames(spread_if_narrow(tables.capture_records)))
+    rng = search_range("payload", offset, length)
+    marker = F.col("corrupt")
+    if k == 0:
+        hit, verified = F.coalesce(contains_bytes(rng, pattern), F.lit(False)), F.lit(True)
+        in_frame = contains_bytes("frame", pattern)
+    else:
+        hit = F.coalesce(approx_prefilter(rng, pattern, k), F.lit(False))
+        verified = within_edits(rng, F.lit(bytearray(pattern)), k)
+        in_frame = approx_prefilter("frame", pattern, k) if len(pattern) > k else F.lit(True)
+    inspectable = (F.col("status") == "ok") & ~marker
+    # The payload is part of the frame, so a payload hit needs a frame hit.
+    # That test reads no decoded field and comes first: Catalyst inlines the
+    # decoding into the pushed-down filter, and the conjuncts run in order.
+    # The built-in tests run before the Python matcher, which sees only their survivors.
+    hits = packets.filter(in_frame | marker).filter((inspectable & hit) | marker).filter(marker | verified)
+    hits = cut_lineage(hits.select(*SEARCH_COLUMNS, "corrupt"))
+    return resolve_alerts(hits, tables.capture_files, columns=SEARCH_COLUMNS)
+
+
 def detect_alerts(
     tables: CaptureTables,
     k: int = 0,

@@ -22,7 +22,6 @@ from packetlens.operators.timing import capture_gaps as find_capture_gaps
 from packetlens.operators.detect import ALERT_COLUMNS, JOIN_COLUMNS, count_alerts, header_join
 from packetlens.operators.rules import COMPILED_COLUMNS, duplicate_sids as find_duplicate_sids
 from packetlens.operators.rules import status_summary as rule_status_counts
-from packetlens.operators.search import SEARCH_COLUMNS, search, search_approx
 from packetlens.plans import detection
 from packetlens.plans.export import export_packet_fields, write_compiled_rules
 from packetlens.session import cut_lineage, scratch_path
@@ -162,12 +161,12 @@ def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payload_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inspectable packets whose payload holds the SMB signature bytes."""
-    return search(_packets(spark, base_dir), SEARCH_PATTERN).select(*SEARCH_COLUMNS)
+    return detection.search_records(load_tables(spark, base_dir), SEARCH_PATTERN)
 
 
 def payload_search_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inspectable packets whose payload holds a TLS record header within one edit."""
-    return search_approx(_packets(spark, base_dir), APPROX_PATTERN, APPROX_EDITS).select(*SEARCH_COLUMNS)
+    return detection.search_records(load_tables(spark, base_dir), APPROX_PATTERN, APPROX_EDITS)
 
 
 def rule_header_join(spark: SparkSession, base_dir: str) -> DataFrame:

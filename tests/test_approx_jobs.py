@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from packetlens.operators.decode import decode_packets
@@ -68,3 +70,26 @@ def test_payload_search_approx_at_zero_equals_exact(spark, small_tables):
     b = {tuple(r) for r in search_approx(packets, pattern, 0).select("file_id", "offset").collect()}
     c = {tuple(r) for r in search_approx(packets, pattern, 1).select("file_id", "offset").collect()}
     assert a == b and b <= c
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("pattern,k,offset,length", [
+    (bytes.fromhex("FF534D42"), 0, 0, None),
+    (bytes.fromhex("18030200"), 1, 0, None),
+    (b"GET ", 0, 0, 4),
+    (b"HTTP", 1, 2, 40),
+])
+def test_record_search_equals_packet_table_search(spark, data_root, tables, pattern, k, offset, length):
+    from packetlens.operators.search import SEARCH_COLUMNS, search, search_approx
+    from packetlens.plans.detection import search_records
+
+    t = load_tables(spark, f"{data_root}/{tables}")
+    packets = decode_packets(scan_captures(t.capture_files, t.capture_records))
+    if k == 0:
+        expected = search(packets, pattern, offset, length)
+    else:
+        expected = search_approx(packets, pattern, k, offset, length)
+    want = sorted(tuple(r) for r in expected.select(*SEARCH_COLUMNS).collect())
+    got = sorted(tuple(r) for r in search_records(t, pattern, k, offset, length).collect())
+    assert got == want
+    assert want or tables == "odd"
