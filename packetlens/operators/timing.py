@@ -71,19 +71,48 @@ def capture_gaps(frames: DataFrame, jump_seconds: float = JUMP_SECONDS, segment_
     return steps.select(*GAP_COLUMNS[:-2], step.alias("step_seconds"), kind.alias("kind")).filter(F.col("kind").isNotNull())
 
 
-def _capture_gaps_sql(jump_seconds: float = JUMP_SECONDS) -> str:
-    """Reference statement in DuckDB SQL: a plain per-file ``lag`` over the scanned records."""
+def gap_summary(gaps: DataFrame, files: DataFrame) -> DataFrame:
+    """Steps back and jumps per capture sensor and UTC day: ``sensor, day, steps_back, jumps``.
+
+    ``gaps`` are :func:`capture_gaps` rows; ``files`` holds one row per file
+    (``file_id, sensor``).  The day is that of the later record, in UTC
+    whatever the session time zone.  Gaps are counted per file and day
+    first, so the join with the files sees one row per file and day.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    per_file = gaps.groupBy("file_id", day.alias("day")).agg(
+        F.count_if(F.col("kind") == "back").alias("back"), F.count_if(F.col("kind") == "jump").alias("jump")
+    )
+    return (
+        per_file.join(files.select("file_id", "sensor"), "file_id")
+        .groupBy("sensor", "day")
+        .agg(F.sum("back").cast("long").alias("steps_back"), F.sum("jump").cast("long").alias("jumps"))
+    )
+
+
+def _gaps_cte() -> str:
+    """DuckDB CTEs ending in ``gaps``: a plain per-file ``lag`` over the scanned records."""
     from packetlens.sources.captures import SCAN_CTE
 
-    return f"""WITH {SCAN_CTE},
+    return f"""{SCAN_CTE},
 steps AS (
   SELECT file_id, "offset", ts, lag("offset") OVER w AS prev_offset, lag(ts) OVER w AS prev_ts
   FROM scan WINDOW w AS (PARTITION BY file_id ORDER BY "offset")),
 gaps AS (
-  SELECT *, (epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0 AS step_seconds FROM steps WHERE prev_ts IS NOT NULL)
-SELECT file_id, "offset", prev_offset, prev_ts, ts, step_seconds,
-  CASE WHEN step_seconds < 0 THEN 'back' ELSE 'jump' END AS kind
-FROM gaps WHERE step_seconds < 0 OR step_seconds > {float(jump_seconds)}"""
+  SELECT *, (epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0 AS step_seconds FROM steps
+  WHERE prev_ts IS NOT NULL
+    AND ((epoch_us(ts) - epoch_us(prev_ts)) < 0 OR (epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0 > {float(JUMP_SECONDS)}))"""
 
 
-CAPTURE_GAPS_SQL = _capture_gaps_sql()
+# Reference statements in DuckDB SQL, used by the tests.
+CAPTURE_GAPS_SQL = f"""WITH {_gaps_cte()}
+SELECT file_id, "offset", prev_offset, prev_ts, ts, step_seconds,
+  CASE WHEN step_seconds < 0 THEN 'back' ELSE 'jump' END AS kind
+FROM gaps"""
+
+CAPTURE_GAP_SUMMARY_SQL = f"""WITH {_gaps_cte()}
+SELECT a.sensor, DATE '1970-01-01' + CAST(floor(epoch_us(g.ts) / 86400000000) AS INTEGER) AS day,
+  count(*) FILTER (WHERE g.step_seconds < 0) AS steps_back,
+  count(*) FILTER (WHERE g.step_seconds >= 0) AS jumps
+FROM gaps g JOIN audit a USING (file_id)
+GROUP BY a.sensor, day"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from packetlens.operators import decode as decode_ops
 from packetlens.operators import reports
 from packetlens.operators.timing import capture_gaps as find_capture_gaps
+from packetlens.operators.timing import gap_summary
 from packetlens.operators.detect import ALERT_COLUMNS, JOIN_COLUMNS, count_alerts, header_join
 from packetlens.operators.rules import COMPILED_COLUMNS, duplicate_sids as find_duplicate_sids
 from packetlens.operators.rules import status_summary as rule_status_counts
@@ -86,6 +87,13 @@ def capture_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_capture_gaps(_frames(spark, base_dir))
 
 
+def capture_gap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Steps back and jumps in capture time per sensor and UTC day."""
+    t = load_tables(spark, base_dir)
+    gaps = find_capture_gaps(captures.scan_captures(t.capture_files, t.capture_records))
+    return gap_summary(gaps, captures.readable_files(t.capture_files))
+
+
 # Decoding
 
 

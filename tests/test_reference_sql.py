@@ -6,6 +6,7 @@ repeated rows and repeated keys).
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -24,6 +25,7 @@ CASES = {
     "packet_count_by_file": (jobs.packet_count_by_file, captures.PACKET_COUNT_BY_FILE_SQL),
     "capture_ingest": (jobs.capture_ingest, captures.PCAP_SCAN_SQL),
     "capture_gaps": (jobs.capture_gaps, timing.CAPTURE_GAPS_SQL),
+    "capture_gap_summary": (jobs.capture_gap_summary, timing.CAPTURE_GAP_SUMMARY_SQL),
     "ethernet_decode": (jobs.ethernet_decode, decode.ETHERNET_DECODE_SQL),
     "ipv4_decode": (jobs.ipv4_decode, decode.IPV4_DECODE_SQL),
     "tcp_decode": (jobs.tcp_decode, decode.TCP_DECODE_SQL),
@@ -58,6 +60,8 @@ def _value(v):
         return bytes(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime.combine(v, dt.time()).isoformat()
     if hasattr(v, "item"):
         return v.item()
     return v
