@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +17,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from the session (``spark.checkpoint.dir`` or the
     SparkContext's checkpoint directory).  It must be a folder every executor
-    can reach, so the library never invents a machine-local one.
+    can reach.  Only a session that runs in one process on one machine gets a
+    temporary folder where none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured and re.fullmatch(r"local(\[.*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="run-")
     if not configured:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir on the session "
@@ -61,23 +66,6 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def spread_if_narrow(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its input is read by fewer tasks.
-
-    A large input is read by many more tasks than there are cores, and is
-    returned unchanged (no shuffle).  A small input stored in a few large row
-    groups can be read by a single task, which would then run every
-    CPU-heavy step of a narrow plan alone; such an input is small by
-    definition, so spreading it costs one cheap shuffle.  ``source`` is the
-    scan whose task count decides (default ``df``); pass a plain table read,
-    since counting partitions plans the DataFrame.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (source if source is not None else df).rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def broadcast_if_bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast when its row count is proven to be at most ``max_rows``.
 
