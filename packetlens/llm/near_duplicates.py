@@ -12,9 +12,9 @@ threshold; groups are the connected components of these links.
 
 Texts with equal words are one text to all of this.  In each band's buckets
 texts are first compared with one leader, which joins large groups by a number
-of links that grows with the texts, not with their pairs.  Then every bucket in
-which separate groups still meet is compared in full, in blocks, leaving out
-pairs that are in one group already, so no link between groups is lost.
+of links that grows with the texts, not with their pairs.  Then, in every bucket
+in which separate groups still meet, texts of different groups are compared, in
+blocks, so no link that joins groups is lost.
 """
 
 from __future__ import annotations
@@ -77,6 +77,11 @@ class Similarity:
             needed[n] = m
         return needed
 
+    def is_near(self, a: np.ndarray, b: np.ndarray) -> bool:
+        """Whether two shingle sets reach the threshold."""
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * shared >= self.percent * (len(a) + len(b) - shared)
+
     def may_be_near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Which rows of two signature matrices survive all batches."""
         alive, matches, at = np.arange(len(a)), np.zeros(len(a), int), 0
@@ -156,8 +161,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, near: Similarity) -> DataFrame
                 if a != last:
                     last, first = a, shingles(words_of(left.as_py()), near.words)
                 second = shingles(words_of(right.as_py()), near.words)
-                shared = len(np.intersect1d(first, second, assume_unique=True))
-                keep.append(100 * shared >= near.percent * (len(first) + len(second) - shared))
+                keep.append(near.is_near(first, second))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
@@ -186,36 +190,73 @@ def _leader_pairs(members: DataFrame, signed: DataFrame, near: Similarity) -> Da
     return best.select(F.col("doc_id").alias("a"), "b")
 
 
-def _group_pairs(members: DataFrame, groups: DataFrame, signed: DataFrame, near: Similarity) -> DataFrame:
-    """Pairs from different groups that share a bucket and may be near."""
+def _shingle_sets(texts: DataFrame, near: Similarity) -> DataFrame:
+    """``doc_id, runs``: the shingle hashes of each text, in order, as bytes."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [shingles(words_of(t.as_py()), near.words).tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(runs, pa.binary())], names=["doc_id", "runs"])
+
+    return texts.mapInArrow(gather, "doc_id bigint, runs binary")
+
+
+def _links_between(texts: dict[str, np.ndarray], band: int, near: Similarity) -> list[tuple[int, int]]:
+    """Verified links that join groups, between the visitors and the residents of one block.
+
+    Groups that are found to be linked count as one from then on.  A pair that
+    already met in an earlier band is left to that band.
+    """
+    ids, signatures, runs, visitor = texts["doc_id"], texts["signature"], texts["runs"], texts["visitor"]
+    group, found = texts["group"].copy(), []
+    residents = np.flatnonzero(~visitor)
+    for i in np.flatnonzero(visitor):
+        others = residents[group[residents] != group[i]]
+        others = others[near.may_be_near(np.broadcast_to(signatures[i], (len(others), near.hashes)), signatures[others])]
+        same = signatures[others] == signatures[i]
+        first_band = same.reshape(len(others), near.bands, ROWS_PER_BAND).all(2).argmax(1)
+        for j in others[first_band == band]:
+            if group[i] != group[j] and near.is_near(runs[i], runs[j]):
+                found.append((ids[i], ids[j]))
+                group[group == group[j]] = group[i]
+    return found
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, signed: DataFrame, texts: DataFrame, near: Similarity) -> DataFrame:
+    """Links ``a, b`` between texts of different groups that share a bucket."""
     grouped = cut_lineage(members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"))
-    buckets = grouped.groupBy("band", "bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count(F.lit(1)).alias("texts"))
-    mixed = buckets.where(F.col("least") != F.col("most")).select("band", "bucket", F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    # A large bucket is dealt to blocks, and each pair of blocks is one row.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = grouped.join(mixed, ["band", "bucket"]).withColumn("block", own)
-    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    text = F.struct("doc_id", "group", "block", "signature")
-    meeting = spread.join(signed.select("doc_id", "signature"), "doc_id").groupBy(
-        "band", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    ).agg(F.collect_list(text).alias("texts"))
+    sizes = grouped.groupBy("band", "bucket", "group").agg(F.count(F.lit(1)).alias("texts"))
+    blocks = lambda texts: F.ceil(texts / BLOCK_TEXTS).cast("int")
+    mixed = sizes.groupBy("band", "bucket").agg(
+        F.max(F.struct("texts", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("groups"),
+        blocks(F.sum("texts")).alias("blocks"), blocks(F.sum("texts") - F.max("texts")).alias("visits"),
+    ).where("groups > 1")
+    placed = cut_lineage(grouped.join(mixed, ["band", "bucket"]))
+
+    # Every pair from two groups has a text outside the bucket's main group.
+    # Only such texts visit all blocks; the main group, which may be huge, stays.
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    residents = placed.select("band", "bucket", "doc_id", "group", F.lit(False).alias("visitor"), own("blocks").alias("block"), every("visits").alias("visit"))
+    visitors = placed.where("group != main").select("band", "bucket", "doc_id", "group", F.lit(True).alias("visitor"), every("blocks").alias("block"), own("visits").alias("visit"))
+    involved = placed.select("doc_id").distinct()
+    material = signed.select("doc_id", "signature").join(_shingle_sets(texts.join(involved, "doc_id", "left_semi"), near), "doc_id")
+    text = F.struct("doc_id", "group", "visitor", "signature", "runs")
+    meeting = residents.unionByName(visitors).join(material, "doc_id").groupBy("band", "bucket", "block", "visit").agg(F.collect_list(text).alias("texts"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                texts = batch["texts"][row].values
-                ids, group, block = (texts.field(n).to_numpy() for n in ("doc_id", "group", "block"))
-                signatures = _matrix(texts.field("signature"), near.hashes)
-                low, high = batch["low"][row].as_py(), batch["high"][row].as_py()
-                found = []
-                for i in np.flatnonzero(block == low):
-                    others = np.flatnonzero((block == high) & (group != group[i]) & ((low != high) | (ids > ids[i])))
-                    near_ones = others[near.may_be_near(np.broadcast_to(signatures[i], (len(others), near.hashes)), signatures[others])]
-                    found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near_ones]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
-
-    return meeting.select("low", "high", "texts").mapInArrow(compare, "a bigint, b bigint").distinct()
+            found = []
+            for band, row in zip(batch["band"].to_pylist(), batch["texts"]):
+                field = row.values.field
+                texts = {n: field(n).to_numpy(zero_copy_only=False) for n in ("doc_id", "group", "visitor")}
+                texts["signature"] = _matrix(field("signature"), near.hashes)
+                texts["runs"] = [np.frombuffer(r, np.uint64) for r in field("runs").to_pylist()]
+                found += _links_between(texts, band, near)
+            a, b = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return meeting.select("band", "texts").mapInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicate_groups(documents: DataFrame, near: Similarity = Similarity()) -> DataFrame:
@@ -235,11 +276,10 @@ def near_duplicate_groups(documents: DataFrame, near: Similarity = Similarity())
     chosen = cut_lineage(signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature")).where("first is not null"))
     distinct = chosen.select(F.col("first").alias("doc_id"), "signature")
     members = _bucket_members(distinct, near)
-    signatures = distinct
 
-    links = _verified(_leader_pairs(members, signatures, near), texts, near)
+    links = _verified(_leader_pairs(members, distinct, near), texts, near)
     groups = connected_components(links)
-    more = _verified(_group_pairs(members, groups, signatures, near), texts, near)
+    more = _links_between_groups(members, groups, distinct, texts, near)
     groups = connected_components(links.unionByName(more))
 
     named = chosen.select("same", "first").join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select("same", F.coalesce("component_id", "first").alias("component_id"))
