@@ -53,6 +53,7 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model, self.typecode = self.tokenizer.model, {2: "H", 4: "I"}[width]
+        self.marks: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return array(self.typecode, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -62,7 +63,10 @@ class WordEncoder(dict):
             return array(self.typecode, [t.id for t in self.model.tokenize("\u0120" + word)]).tobytes()
         stem = word.rstrip(SENTENCE_MARKS)
         if len(stem) < len(word) and stem[-1:].isalnum():
-            return self[stem] + self._ids(word[len(stem):])
+            marks = word[len(stem):]
+            if marks not in self.marks:
+                self.marks[marks] = self._ids(marks)
+            return self[stem] + self.marks[marks]
         return self._ids(" " + word)
 
     def __missing__(self, word: str) -> bytes | None:
