@@ -79,8 +79,11 @@ class Similarity:
 
     def is_near(self, a: np.ndarray, b: np.ndarray) -> bool:
         """Whether two shingle sets reach the threshold."""
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * shared >= self.percent * (len(a) + len(b) - shared)
+        return self.reached(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
+
+    def reached(self, shared, size_a, size_b):
+        """The same from the number of shared shingles, for numbers or arrays."""
+        return 100 * shared >= self.percent * (size_a + size_b - shared)
 
     def may_be_near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Which rows of two signature matrices survive all batches."""
@@ -207,16 +210,25 @@ def _links_between(texts: dict[str, np.ndarray], band: int, near: Similarity) ->
     Groups that are found to be linked count as one from then on.  A pair that
     already met in an earlier band is left to that band.
     """
-    ids, signatures, runs, visitor = texts["doc_id"], texts["signature"], texts["runs"], texts["visitor"]
-    group, found = texts["group"].copy(), []
-    residents = np.flatnonzero(~visitor)
-    for i in np.flatnonzero(visitor):
-        others = residents[group[residents] != group[i]]
-        others = others[near.may_be_near(np.broadcast_to(signatures[i], (len(others), near.hashes)), signatures[others])]
-        same = signatures[others] == signatures[i]
-        first_band = same.reshape(len(others), near.bands, ROWS_PER_BAND).all(2).argmax(1)
-        for j in others[first_band == band]:
-            if group[i] != group[j] and near.is_near(runs[i], runs[j]):
+    ids, signatures, runs = texts["doc_id"], texts["signature"], texts["runs"]
+    group, found, flags = texts["group"].copy(), [], None
+    residents, visitors = np.flatnonzero(~texts["visitor"]), np.flatnonzero(texts["visitor"])
+    sizes = np.array([len(r) for r in runs])
+    for i in visitors:
+        others = np.flatnonzero(group[residents] != group[i])
+        others = others[near.may_be_near(np.broadcast_to(signatures[i], (len(others), near.hashes)), signatures[residents[others]])]
+        same = signatures[residents[others]] == signatures[i]
+        others = others[same.reshape(len(others), near.bands, ROWS_PER_BAND).all(2).argmax(1) == band]
+        if not len(others):
+            continue
+        if flags is None:  # shingles of the residents, one text after the other
+            known, codes = np.unique(np.concatenate([runs[r] for r in residents]), return_inverse=True)
+            starts, flags = np.cumsum(sizes[residents]) - sizes[residents], np.zeros(len(known), bool)
+        flags[:] = False
+        flags[np.searchsorted(known, np.intersect1d(runs[i], known, assume_unique=True))] = True
+        shared = np.add.reduceat(flags[codes], starts, dtype=np.int64)[others]
+        for j in residents[others[near.reached(shared, sizes[i], sizes[residents[others]])]]:
+            if group[i] != group[j]:
                 found.append((ids[i], ids[j]))
                 group[group == group[j]] = group[i]
     return found
