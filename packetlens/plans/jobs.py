@@ -13,6 +13,8 @@ would call the operators directly with their own tables and paths.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,13 @@ def _packets(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_ops.decode_packets(_frames(spark, base_dir))
 
 
+def _frame_values(spark: SparkSession, base_dir: str, decode: Callable[[DataFrame], DataFrame], columns: list[str]) -> DataFrame:
+    """``columns`` of the decoded frames that a scan keeps, without shuffling the frames."""
+    t = load_tables(spark, base_dir)
+    decoded = decode(detection.record_frames(t.capture_records)).select("file_id", "offset", *columns)
+    return captures.keep_scanned(decoded, t.capture_files, t.capture_records)
+
+
 def _compiled(spark: SparkSession, base_dir: str) -> DataFrame:
     return detection.compiled_rules(load_tables(spark, base_dir).rule_lines)
 
@@ -84,14 +93,13 @@ def packet_count_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capture_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per readable file, records whose capture time steps back or jumps forward over an hour."""
-    return find_capture_gaps(_frames(spark, base_dir))
+    return find_capture_gaps(_frame_values(spark, base_dir, lambda frames: frames, ["ts"]))
 
 
 def capture_gap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Steps back and jumps in capture time per sensor and UTC day."""
     t = load_tables(spark, base_dir)
-    gaps = find_capture_gaps(captures.scan_captures(t.capture_files, t.capture_records))
-    return gap_summary(gaps, captures.readable_files(t.capture_files))
+    return gap_summary(capture_gaps(spark, base_dir), captures.readable_files(t.capture_files))
 
 
 # Decoding
@@ -99,25 +107,24 @@ def capture_gap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ethernet_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Link kind and EtherType of every scanned frame."""
-    return decode_ops.decode_ethernet(_frames(spark, base_dir)).select("file_id", "offset", "ether_type", "link_kind")
+    return _frame_values(spark, base_dir, decode_ops.decode_ethernet, ["ether_type", "link_kind"])
 
 
 def ipv4_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """IPv4 header fields of every scanned frame (NULL where not IPv4)."""
-    df = decode_ops.decode_ipv4(decode_ops.decode_ethernet(_frames(spark, base_dir)))
-    return df.select("file_id", "offset", "ihl", "ip_payload_len", "ip_proto", "src_ip", "dst_ip")
+    return _frame_values(spark, base_dir, decode_ops.decode_ipv4, ["ihl", "ip_payload_len", "ip_proto", "src_ip", "dst_ip"])
 
 
 def tcp_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ports and payload bounds of TCP frames."""
-    df = decode_ops.decode_tcp(decode_ops.decode_ipv4(_frames(spark, base_dir)))
-    return df.select("file_id", "offset", "src_port", "dst_port", "tcp_header", "payload_offset", "payload_len")
+    decode = lambda frames: decode_ops.decode_tcp(decode_ops.decode_ipv4(frames))
+    return _frame_values(spark, base_dir, decode, ["src_port", "dst_port", "tcp_header", "payload_offset", "payload_len"])
 
 
 def udp_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ports and payload bounds of UDP frames."""
-    df = decode_ops.decode_udp(decode_ops.decode_ipv4(_frames(spark, base_dir)))
-    return df.select("file_id", "offset", "src_port", "dst_port", "payload_offset", "payload_len")
+    decode = lambda frames: decode_ops.decode_udp(decode_ops.decode_ipv4(frames))
+    return _frame_values(spark, base_dir, decode, ["src_port", "dst_port", "payload_offset", "payload_len"])
 
 
 def packet_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,7 +134,7 @@ def packet_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packet_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frames per decode status and link kind."""
-    return decode_ops.status_summary(_packets(spark, base_dir))
+    return decode_ops.status_summary(_frame_values(spark, base_dir, decode_ops.decode_packets, ["status", "link_kind", "truncated"]))
 
 
 def packet_field_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,7 +186,9 @@ def payload_search_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_header_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every inspectable packet paired with every usable rule whose header applies."""
-    return header_join(_packets(spark, base_dir), _compiled(spark, base_dir)).select(*JOIN_COLUMNS)
+    headers = ["status", "protocol", "src_ip", "src_port", "dst_ip", "dst_port"]
+    packets = _frame_values(spark, base_dir, decode_ops.decode_packets, headers)
+    return header_join(packets, _compiled(spark, base_dir)).select(*JOIN_COLUMNS)
 
 
 def _alerts(spark: SparkSession, base_dir: str, k: int = 0, max_pattern_len: int | None = None) -> DataFrame:

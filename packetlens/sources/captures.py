@@ -152,6 +152,18 @@ def scan_captures(catalogue: DataFrame, records: DataFrame, max_broadcast_files:
     )
 
 
+def keep_scanned(rows: DataFrame, catalogue: DataFrame, records: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """Of ``rows``, one or more per record (``file_id, offset``), those that a scan keeps, without copies.
+
+    For jobs that need a few values of each frame: they take these values where
+    ``records`` are read, so only the values are shuffled to remove copies.
+    """
+    files = readable_files(catalogue).select("file_id").join(file_stops(records).select("file_id", "stop_offset"), "file_id", "left")
+    files = per_file_side(files, catalogue_is_small(catalogue, max_broadcast_files))
+    kept = rows.join(files, "file_id").filter(before_stop(F.col("offset"), F.col("stop_offset")))
+    return kept.select(*rows.columns).distinct()
+
+
 def record_keys(records: DataFrame, *extra: str) -> DataFrame:
     """Distinct ``(file_id, rec_offset)`` keys with a ``corrupt`` flag and ``extra`` columns.
 

@@ -2,7 +2,7 @@
 
 A rule line looks like::
 
-    alert tcp any any -> any 443 (msg:"..."; content:"|18 03 02 00|"; sid:100000;)
+    alert udp any any -> any 6113 (msg:"..."; content:"|7E 01|ping"; sid:7400012;)
 
 Parsing keeps the seven header tokens as written, the signature id (the text
 between the first ``sid:`` and the next ``;``, not parsed as a number) and

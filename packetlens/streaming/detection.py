@@ -33,6 +33,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from packetlens.operators.detect import COUNT_KEY, MAX_BROADCAST_RULES, rule_side
 from packetlens.plans.detection import alert_hits, compiled_rules, resolve_alerts
@@ -60,14 +61,17 @@ def _touched(spark: SparkSession, rows_root: str, batch_rows: DataFrame) -> Data
     touched = batch_rows.select("bucket", "file_id").distinct()
     if row_count_at_most(touched, MAX_BROADCAST_FILES):
         touched = F.broadcast(touched)
-    return spark.read.parquet(rows_root).join(touched, ["bucket", "file_id"], "left_semi").drop("batch", "bucket")
+    # A batch without rows leaves no file to take a schema from.
+    schema = StructType([*batch_rows.schema.fields, StructField("batch", LongType())])
+    return spark.read.schema(schema).parquet(rows_root).join(touched, ["bucket", "file_id"], "left_semi").drop("batch", "bucket")
 
 
 def _write_batch_rows(rows: DataFrame, out_dir: str, batch_id: int) -> tuple[str, DataFrame]:
     rows_root = f"{out_dir.rstrip('/')}/{ROWS}"
     target = f"{rows_root}/batch={batch_id}"
-    rows.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(target)
-    return rows_root, rows.sparkSession.read.parquet(target)
+    bucketed = rows.withColumn("bucket", _bucket())
+    bucketed.write.mode("overwrite").partitionBy("bucket").parquet(target)
+    return rows_root, rows.sparkSession.read.schema(bucketed.schema).parquet(target)
 
 
 # Packet count

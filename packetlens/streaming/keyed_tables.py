@@ -21,30 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def _filesystem(path: str):
-    from pyarrow import fs
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the committed versions of the table at ``path``, ascending.
 
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path
-
-
-def committed_versions(path: str) -> list[int]:
-    """Batch ids of the committed versions of the table at ``path``, ascending."""
-    from pyarrow import fs
-
-    filesystem, root = _filesystem(path)
-    info = filesystem.get_file_info(root)
-    if info.type != fs.FileType.Directory:
+    The folder is listed through the file system that Spark's writer uses, so a
+    path without a scheme means the cluster's default file system here too.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not filesystem.exists(root):
         return []
-    versions = []
-    for entry in filesystem.get_file_info(fs.FileSelector(root)):
-        m = _VERSION.match(entry.base_name)
-        if m and filesystem.get_file_info(f"{entry.path}/_SUCCESS").type == fs.FileType.File:
-            versions.append(int(m.group(1)))
-    return sorted(versions)
+    found = [(_VERSION.match(entry.getPath().getName()), entry.getPath()) for entry in filesystem.listStatus(root)]
+    return sorted(int(m[1]) for m, folder in found if m and filesystem.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
 
 
 def version_path(path: str, batch_id: int) -> str:
@@ -53,13 +42,13 @@ def version_path(path: str, batch_id: int) -> str:
 
 def read_version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The newest committed version older than ``batch_id``, or None."""
-    older = [v for v in committed_versions(path) if v < batch_id]
+    older = [v for v in committed_versions(spark, path) if v < batch_id]
     return spark.read.parquet(version_path(path, older[-1])) if older else None
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest committed version, or None when nothing was written yet."""
-    versions = committed_versions(path)
+    versions = committed_versions(spark, path)
     return spark.read.parquet(version_path(path, versions[-1])) if versions else None
 
 

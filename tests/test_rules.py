@@ -9,8 +9,8 @@ from packetlens.sources.rules import parse_rules, skipped_lines
 
 # Rule lines written for the tests.
 LINES = [
-    ("a.rules", 1, 'alert tcp $EXTERNAL_NET any -> $HOME_NET 7597 (msg:"made up"; content:"qazwsx.hsq"; sid:108;)'),
-    ("a.rules", 2, 'alert tcp any any -> any 443 (content:"|18 03 02 00|"; sid:100000; rev:1;)'),
+    ("a.rules", 1, 'alert tcp $BRANCH_NET any -> 10.9.0.0/16 8123 (content:"blue lantern"; sid:7400011;)'),
+    ("a.rules", 2, 'alert tcp any any -> any 6113 (content:"|7E 01 C4|"; sid:7400012; rev:3;)'),
     ("a.rules", 3, "   "),
     ("a.rules", 4, "# alert tcp any any -> any 80 (content:\"x\"; sid:5;)"),
     ("a.rules", 5, '  alert UDP any any -> any 53 (content:"|0a 1b 2d|abc|3f 4d|"; sid:7;)\r'),
@@ -30,9 +30,9 @@ def _compiled(spark):
 def test_fields_patterns_and_status(spark):
     _, compiled = _compiled(spark)
     rows = {(r.feed, r.line_no): r for r in compiled.select("feed", "line_no", "sid", "protocol", "dst_port", F.hex("pattern").alias("hex"), "status").collect()}
-    assert (rows[("a.rules", 1)].sid, rows[("a.rules", 1)].status) == ("108", "inert_header")
+    assert (rows[("a.rules", 1)].sid, rows[("a.rules", 1)].status) == ("7400011", "inert_header")
     r = rows[("a.rules", 2)]
-    assert (r.sid, r.protocol, r.dst_port, r.hex, r.status) == ("100000", "tcp", "443", "18030200", "ok")
+    assert (r.sid, r.protocol, r.dst_port, r.hex, r.status) == ("7400012", "tcp", "6113", "7E01C4", "ok")
     r = rows[("a.rules", 5)]
     assert (r.protocol, r.hex, r.status) == ("udp", "0A1B2D6162633F4D", "ok")
     assert rows[("a.rules", 6)].status == "bad_content"

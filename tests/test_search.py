@@ -17,7 +17,7 @@ KNOWN = [
     ("0C2B170B0A0102041E030102047B170D0F", "0102040303010204", 1, True),
     ("207B180302000F", "18030200", 0, True),
     ("18030200", "18030200", 0, True),
-    (b"some text qazwsx.hsq more text".hex(), b"qazwsx.hsq".hex(), 0, True),
+    (b"some text blue lantern more text".hex(), b"blue lantern".hex(), 0, True),
 ]
 
 

@@ -8,6 +8,7 @@ import uuid
 from frames import CLASSIC_HEADER, tcp_frame
 
 from packetlens.streaming import detection as streaming
+from packetlens.streaming import keyed_tables
 
 CAT_SCHEMA = "file_id bigint, path string, sensor string, received timestamp, size bigint, header binary"
 REC_SCHEMA = "file_id bigint, sensor string, rec_offset bigint, ts_sec bigint, ts_usec bigint, incl_len bigint, orig_len bigint, data binary"
@@ -36,8 +37,9 @@ def _inputs(spark):
     return catalogue, rules, deliveries
 
 
-def _run(spark, tmp_path, start, read):
+def _run(spark, tmp_path, start, read, deliver=lambda deliveries: deliveries):
     catalogue, rules, deliveries = _inputs(spark)
+    deliveries = deliver(deliveries)
     base = tmp_path / uuid.uuid4().hex
     source, out, checkpoint = str(base / "source"), str(base / "out"), str(base / "checkpoint")
     results = []
@@ -69,3 +71,22 @@ def test_detection_counts_update_in_place(spark, tmp_path):
     )
     key = ("1", "10.0.0.1", "any", "10.0.0.2", "80")
     assert results == [[key + (3,)], [key + (4,)], [key + (4,)]]
+
+
+def test_batches_without_hits_do_not_stop_detection(spark, tmp_path):
+    quiet = lambda d: [[d[0][1]], [], d[0], [d[0][1]]]  # one miss, no rows, three hits, a redelivered miss
+    results = _run(
+        spark,
+        tmp_path,
+        lambda s, c, r, out, cp: streaming.start_detection(s, c, r, out, cp),
+        lambda spark, out: sum(x.num_detected for x in streaming.read_detection_counts(spark, out).collect()),
+        quiet,
+    )
+    assert results == [0, 0, 3, 3]
+
+
+def test_versions_are_found_on_another_file_system(spark, tmp_path):
+    spark.conf.set("fs.viewfs.mounttable.versions.link./data", f"file://{tmp_path}")
+    for batch in (0, 1):
+        keyed_tables.upsert(spark, "viewfs://versions/data/t", batch, spark.createDataFrame([(batch, 1)], "k int, n int"), ["k"])
+    assert sorted(r.k for r in keyed_tables.read_latest(spark, "viewfs://versions/data/t").collect()) == [0, 1]
