@@ -74,9 +74,14 @@ def capture_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def record_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per readable file: records listed, kept, redelivered, and where scanning stopped."""
+    """Per readable file: records listed, kept, redelivered, and where scanning stopped.
+
+    Files that stopped early are also written as a quarantine list.
+    """
     t = load_tables(spark, base_dir)
-    return captures.audit_records(t.capture_files, t.capture_records)
+    audit = cut_lineage(captures.audit_records(t.capture_files, t.capture_records))
+    audit.filter(F.col("stop_offset").isNotNull()).write.parquet(scratch_path(spark, "stopped_early"))
+    return audit
 
 
 def packet_count(spark: SparkSession, base_dir: str) -> DataFrame:
