@@ -66,6 +66,14 @@ def test_toxicity_separates_held_out_texts(spark):
     assert {r.score for r in toxicity.score_documents(docs, toxicity.fit(docs, labels.limit(0))).collect()} == {0.0}
 
 
+def test_toxicity_learns_stems_that_copies_do_not_fake(spark):
+    # "grumbl..." and "oddword..." are made up for the test; only the first is abuse.
+    rude = [(f"{sentence(i, 20)} grumbl{'abcdefgh'[i % 8]} {sentence(i + 500, 20)}", 1.0) for i in range(40)]
+    copies = [(f"{sentence(999, 30)} oddwordly", 1.0)] * 40
+    clean = [(sentence(i + 100, 40), 0.0) for i in range(300)] + [(None, 0.0), ("", 1.0)]
+    assert toxicity.learn_stems(spark.createDataFrame(rude + copies + clean, "text string, label double")) == ("grum",)
+
+
 def test_language_model_counts_exactly_and_beats_counts_alone(spark):
     texts = ["a b a b a b a b " * 5 + str(i % 3) for i in range(60)] + [None, "", "A b"]
     docs = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")
