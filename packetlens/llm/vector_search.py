@@ -13,6 +13,8 @@ task, numpy works on one block.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,7 @@ from packetlens.session import cut_lineage
 from packetlens.sources.tables import read_table
 
 BLOCK_VECTORS = 8192
+QUERIES_AT_ONCE = 32_768  # that meet a block in one task
 BUCKETS_PER_DOUBLING = 4
 COORDINATE_COSINE = 0.3  # from this threshold on, coordinates prune more than lengths
 SLACK = 1e-9  # against rounding in bounds
@@ -110,12 +113,17 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     blocks = cut_lineage(dealt.groupBy(*BLOCK).agg(F.max("length").alias("longest")))
     first = blocks.groupBy("dims").agg(F.max_by(F.struct("bucket", "block"), F.struct("longest", "bucket", "block")).alias("b")).select("dims", "b.*")
 
+    # Queries grow with the vectors, so a block meets them in parts of bounded size.
+    parts = max(1, math.ceil(measured.where("asks").count() / QUERIES_AT_ONCE))
+
     def search(queries: DataFrame, block_keys: DataFrame) -> DataFrame:
-        chosen = dealt.join(F.broadcast(block_keys.select(*BLOCK)), BLOCK).select(*BLOCK, "vec_id", "vector")
+        every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+        chosen = dealt.join(F.broadcast(block_keys.select(*BLOCK)), BLOCK).select(*BLOCK, every_part, "vec_id", "vector")
         # Both sides come from one table, so the queries' columns get names of their own.
-        keys = [f"query_{c}" for c in BLOCK]
-        asked = queries.select(*[F.col(c).alias(key) for c, key in zip(BLOCK, keys)], "query_id", F.col("vector").alias("query"), "threshold")
-        return chosen.groupBy(*BLOCK).cogroup(asked.groupBy(*keys)).applyInArrow(lambda v, q: search_block(v, q, k), RESULT)
+        keys = [f"query_{c}" for c in [*BLOCK, "part"]]
+        part = F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("query_part")
+        asked = queries.select(*[F.col(c).alias(f"query_{c}") for c in BLOCK], part, "query_id", F.col("vector").alias("query"), "threshold")
+        return chosen.groupBy(*BLOCK, "part").cogroup(asked.groupBy(*keys)).applyInArrow(lambda v, q: search_block(v, q, k), RESULT)
 
     # The block with the longest vectors gives each query its first scores.
     queries = measured.where("asks").select("dims", F.col("vec_id").alias("query_id"), "vector", F.col("length").alias("query_length"))

@@ -35,7 +35,9 @@ def test_packing_restores_every_document(spark):
     assert all(n == 64 for s, n in filled.items() if s != max(filled))
 
 
-def test_search_equals_brute_force(spark):
+@pytest.mark.parametrize("queries_at_once", [vector_search.QUERIES_AT_ONCE, 4])
+def test_search_equals_brute_force(spark, monkeypatch, queries_at_once):
+    monkeypatch.setattr(vector_search, "QUERIES_AT_ONCE", queries_at_once)
     rng = np.random.default_rng(1)
     vectors = (rng.normal(size=(300, 8)) * rng.choice([1, 20, 300], (300, 1))).astype(int)
     vectors[5:40] = vectors[4]
