@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packetlens.llm.batches import small_batches
 from packetlens.llm.components import connected_components
 from packetlens.session import cut_lineage
 from packetlens.sources.tables import read_table
@@ -282,17 +283,18 @@ def near_duplicate_groups(documents: DataFrame, near: Similarity = Similarity())
     ``component_id``, and kept.  An empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signed = cut_lineage(_signatures(texts, near))
-    # Texts with equal words are represented by their smallest id.
-    alone = F.when(F.col("same").isNull(), F.col("doc_id"))
-    chosen = cut_lineage(signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature")).where("first is not null"))
-    distinct = chosen.select(F.col("first").alias("doc_id"), "signature")
-    members = _bucket_members(distinct, near)
-
-    links = _verified(_leader_pairs(members, distinct, near), texts, near)
-    groups = connected_components(links)
-    more = _links_between_groups(members, groups, distinct, texts, near)
-    groups = connected_components(links.unionByName(more))
+    with small_batches(documents.sparkSession):
+        signed = cut_lineage(_signatures(texts, near))
+        # Texts with equal words are represented by their smallest id.
+        alone = F.when(F.col("same").isNull(), F.col("doc_id"))
+        chosen = cut_lineage(signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature")).where("first is not null"))
+        distinct = chosen.select(F.col("first").alias("doc_id"), "signature")
+        members = _bucket_members(distinct, near)
+
+        links = _verified(_leader_pairs(members, distinct, near), texts, near)
+        groups = connected_components(links)
+        more = _links_between_groups(members, groups, distinct, texts, near)
+        groups = connected_components(links.unionByName(more))
 
     named = chosen.select("same", "first").join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select("same", F.coalesce("component_id", "first").alias("component_id"))
     joined = signed.select("doc_id", "same", "n_shingles").join(named, "same", "left")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from packetlens.llm.batches import small_batches
 from packetlens.session import cut_lineage
 from packetlens.sources.tables import read_table
 
@@ -124,6 +125,7 @@ def tokenize(documents: DataFrame, tokenizer_json: str, end_id: int = DOCUMENT_E
                 names=["doc_id", "part", "part_start", "tokens", "ids"],
             )
             at = int(ends[-1]) if len(ends) else at
+        encoder.clear()  # the worker lives on, perhaps for another job
 
     doc_id = documents.select("doc_id").schema[0].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_id}, part int, part_start bigint, tokens bigint, ids binary")
@@ -141,7 +143,8 @@ def pack(documents: DataFrame, tokenizer_json: str, length: int = SEQUENCE_LENGT
     ``doc_tokens``; ``sequence_id`` and ``offset``, the piece's place; and
     ``cut``, whether the document goes on in the next sequence.
     """
-    tokens = cut_lineage(tokenize(documents, tokenizer_json, end_id))
+    with small_batches(documents.sparkSession):
+        tokens = cut_lineage(tokenize(documents, tokenizer_json, end_id))
     totals = tokens.groupBy("part").agg(F.sum("tokens").alias("total"))
     before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     starts = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
