@@ -199,12 +199,13 @@ def write_report(counts: DataFrame, path: str, delimiter: str = ", ") -> None:
     """Write the alert report as text lines in ascending key order (byte order of UTF-8 text).
 
     Uses a range-partitioned global sort, so the part files concatenate in
-    key order without funnelling the report through one task.
+    key order without funnelling the report through one task.  ``path`` must
+    not exist yet.
     """
     lines = report_lines(counts, delimiter)
     # Binary comparison gives byte order irrespective of collation settings.
     ordered = lines.orderBy(F.encode("key", "UTF-8"), "line")
-    ordered.select("line").write.mode("overwrite").text(path)
+    ordered.select("line").write.text(path)
 
 
 # Reference statement in DuckDB SQL for the report lines (delimiter ", "), used by the tests.

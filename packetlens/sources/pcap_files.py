@@ -34,6 +34,8 @@ URI that Arrow supports (``hdfs://``, ``s3://``, ...) on the executors.
 
 from __future__ import annotations
 
+import io
+import re
 import struct
 import sys
 
@@ -62,6 +64,8 @@ if cloudpickle is not None and hasattr(cloudpickle, "register_pickle_by_value"):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_SPLIT_BYTES = 4096
+PIECE_BYTES = 16 << 20  # frame bytes that a task hands on at once
+READ_AHEAD = 1 << 20
 MIN_CHAIN = 8  # record headers a guessed entry must chain through
 MAX_TIME_STEP = 86400  # seconds between consecutive records of a guessed chain
 _HEADER = "<IIII"  # ts_sec, ts_usec, incl_len, orig_len
@@ -110,9 +114,10 @@ RECORD_SCHEMA = StructType(
 
 
 def _open(location: str):
-    """Random-access file for a local path or an Arrow-supported URI."""
+    """Random-access file for a local path, or a URI as Spark or Arrow writes it."""
     from pyarrow import fs
 
+    location = re.sub(r"^file:/+", "/", re.sub(r"^s3[an]://", "s3://", location))
     if "://" in location:
         filesystem, path = fs.FileSystem.from_uri(location)
     else:
@@ -127,6 +132,16 @@ def _read(location: str, start: int, length: int) -> bytes:
         return bytes(f.read_at(length, start))
 
 
+def read_headers(files: DataFrame) -> DataFrame:
+    """``files`` (``file_id, path, size``) with ``header``, the first 24 bytes of each file or fewer."""
+
+    def read(batches):
+        for pdf in batches:
+            yield pdf.assign(header=[_read(path, 0, min(size, PCAP_HEADER_BYTES)) for path, size in zip(pdf["path"], pdf["size"])])
+
+    return files.select("file_id", "path", "size").mapInPandas(read, "file_id bigint, path string, size bigint, header binary")
+
+
 def _probe_files(batches):
     """Size and header check of each listed file."""
     for pdf in batches:
@@ -225,7 +240,8 @@ def _boundaries(split_size: int):
                         entry = PCAP_HEADER_BYTES
                         exit_, stop = _walk(buf, start, entry, end, r.size, strict=False)
                     else:
-                        for c in range(start, end):
+                        # No record is longer, so a start lies within this distance.
+                        for c in range(start, min(end, start + RECORD_HEADER_BYTES + MAX_RECORD_BYTES)):
                             e = _guess_chain(f, buf, start, c, end, r.size)
                             if e is not None:
                                 entry, exit_ = c, e
@@ -287,34 +303,27 @@ def _verify(split_size: int):
 
 
 def _records(split_size: int):
-    """Record pass: the records whose header starts in each confirmed range."""
+    """Record pass: the records whose header starts in each confirmed range, in pieces of bounded size."""
+    numbers = ["file_id", "offset", "ts_sec", "ts_usec", "incl_len", "orig_len"]
+
+    def table(rows):
+        return pd.DataFrame(rows, columns=RECORD_SCHEMA.names).astype({n: "int64" for n in numbers})
 
     def run(batches):
-        for pdf in batches:
-            cols = {k: [] for k in ("file_id", "path", "offset", "ts_sec", "ts_usec", "incl_len", "orig_len", "frame")}
-            for r in pdf.itertuples(index=False):
-                entry = int(r.entry)
-                # The confirmed chain ends at the exit, or at the corrupt record.
-                limit = int(r.stop) if not pd.isna(r.stop) else int(r.exit)
-                buf = _read(r.location, entry, limit - entry)
-                o = entry
-                while o < limit:
-                    ts_sec, ts_usec, incl, orig = struct.unpack_from(_HEADER, buf, o - entry)
-                    if incl < 1 or incl > MAX_RECORD_BYTES or o + RECORD_HEADER_BYTES + incl > r.size:
-                        break
-                    data_at = o - entry + RECORD_HEADER_BYTES
-                    cols["file_id"].append(r.file_id)
-                    cols["path"].append(r.path)
-                    cols["offset"].append(o)
-                    cols["ts_sec"].append(ts_sec)
-                    cols["ts_usec"].append(ts_usec)
-                    cols["incl_len"].append(incl)
-                    cols["orig_len"].append(orig)
-                    cols["frame"].append(buf[data_at:data_at + incl])
-                    o += RECORD_HEADER_BYTES + incl
-            yield pd.DataFrame(cols).astype(
-                {"file_id": "int64", "offset": "int64", "ts_sec": "int64", "ts_usec": "int64", "incl_len": "int64", "orig_len": "int64"}
-            )
+        for r in (row for pdf in batches for row in pdf.itertuples(index=False)):
+            # The confirmed chain ends at the exit, or at the corrupt record.
+            limit = int(r.exit if pd.isna(r.stop) else r.stop)
+            at, rows, held = int(r.entry), [], 0
+            with io.BufferedReader(_open(r.location), READ_AHEAD) as f:
+                f.seek(at)
+                while at < limit:
+                    ts_sec, ts_usec, incl, orig = struct.unpack(_HEADER, f.read(RECORD_HEADER_BYTES))
+                    rows.append((r.file_id, r.path, at, ts_sec, ts_usec, incl, orig, f.read(incl)))
+                    at, held = at + RECORD_HEADER_BYTES + incl, held + incl
+                    if held >= PIECE_BYTES:
+                        yield table(rows)
+                        rows, held = [], 0
+            yield table(rows)
 
     return run
 

@@ -33,12 +33,12 @@ PARSED_COLUMNS = ["feed", "line_no", "text", *HEADER_FIELDS, "sid", "content"]
 def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
     """Rule lines of the text files under ``path`` as ``feed, line_no, value``.
 
-    ``feed`` is the file name and ``line_no`` counts from 1.  Each file is read
+    ``feed`` is the file's path and ``line_no`` counts from 1.  Each file is read
     whole by one task (``wholetext``) so that line numbers are exact; rule
     files are small compared with captures.
     """
     files = spark.read.option("wholetext", "true").text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("feed"),
+        F.input_file_name().alias("feed"),
         F.col("value").alias("body"),
     )
     # A final line break does not start another line.
