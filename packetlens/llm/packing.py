@@ -34,8 +34,8 @@ SEQUENCE_LENGTH = 1024
 TOKENIZER_FILE = "byte_bpe_50k.json"
 DOCUMENT_END = 0
 
-# Encoded words kept by a Python worker, at about 200 bytes each.
-CACHED_WORDS = 1_000_000
+# Encoded words kept by a Python worker, at about 400 bytes each.
+CACHED_WORDS = 500_000
 SLICE_BYTES = 8 << 20
 SENTENCE_MARKS = ".,;:!?"
 
@@ -125,7 +125,6 @@ def tokenize(documents: DataFrame, tokenizer_json: str, end_id: int = DOCUMENT_E
                 names=["doc_id", "part", "part_start", "tokens", "ids"],
             )
             at = int(ends[-1]) if len(ends) else at
-        encoder.clear()  # the worker lives on, perhaps for another job
 
     doc_id = documents.select("doc_id").schema[0].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_id}, part int, part_start bigint, tokens bigint, ids binary")
