@@ -18,7 +18,7 @@ from packetlens.session import broadcast_if_bounded, cut_lineage
 from packetlens.sources.tables import read_table
 
 WINDOW = 8  # words of a template window
-STRIDE = 4  # documents are first searched at every fourth word
+SHORT = 11  # items of fewer words get narrower windows
 MIN_PLAIN = 4  # words of a window that are not placeholders
 MIN_COVERAGE = 0.3  # share of an item's windows that a document has to hold
 MAX_BROADCAST_WINDOWS = 2_000_000  # about 50 MB
@@ -59,9 +59,9 @@ def marked_words(text: Column) -> Column:
     return F.regexp_extract_all(marked, F.lit(pattern), F.lit(0))
 
 
-def _windows(words: Column, width: int, stride: int = 1) -> Column:
+def _windows(words: Column, width: int) -> Column:
     """Windows of ``width`` words as ``(width, pos, window)``; empty for shorter texts."""
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width, F.lit(stride)))
+    starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
 
     def window(i: Column) -> Column:
         hashed = F.xxhash64(*[F.get(words, i + k) for k in range(width)])
@@ -73,11 +73,11 @@ def _windows(words: Column, width: int, stride: int = 1) -> Column:
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """All template windows of the items that hold enough plain words.
 
-    An item too short to be met at every ``STRIDE`` words gets narrower windows,
-    which documents are then searched for at every word.
+    A short item gets narrower windows, so that one changed word at its edge
+    does not hide it.
     """
     items = benchmark.select("item_id", template(F.col("text")).alias("words")).where(F.size("words") > 0)
-    short = F.size("words") < WINDOW + STRIDE - 1
+    short = F.size("words") < SHORT
     every = _windows(F.col("words"), WINDOW)
     for width in range(1, WINDOW):
         every = F.when(short & (F.least(F.size("words"), F.lit(WINDOW - 1)) == width), _windows(F.col("words"), width)).otherwise(every)
@@ -108,16 +108,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_coverage: float
     widths = sorted(r.width for r in windows.select("width").distinct().collect())  # at most WINDOW values
     index, _ = broadcast_if_bounded(windows, MAX_BROADCAST_WINDOWS)
 
-    def search(texts: DataFrame, stride: int) -> DataFrame:
-        words = texts.select("doc_id", template(F.col("text")).alias("words"))
-        every = [_windows(F.col("words"), w, stride if w == WINDOW else 1) for w in widths or [WINDOW]]
-        return words.select("doc_id", F.inline(F.concat(*every))).join(index, ["width", "window"])
-
-    # Items are indexed at every word, so a stretch of WINDOW + STRIDE - 1 words
-    # is met wherever it begins.  Only the documents met are searched in full.
-    met = cut_lineage(search(docs, STRIDE).select("doc_id").distinct())
-    suspects = cut_lineage(docs.join(met, "doc_id", "left_semi"))
-    matches = cut_lineage(search(suspects, 1).select("doc_id", "item_id", "pos", "item_pos", "width", "item_windows"))
+    # Documents are searched at every word, so it does not matter where a stretch begins.
+    words = docs.select("doc_id", template(F.col("text")).alias("words"))
+    every = F.concat(*[_windows(F.col("words"), w) for w in widths or [WINDOW]])
+    found = words.select("doc_id", F.inline(every)).join(index, ["width", "window"])
+    matches = cut_lineage(found.select("doc_id", "item_id", "pos", "item_pos", "width", "item_windows"))
+    suspects = docs.join(matches.select("doc_id").distinct(), "doc_id", "left_semi")
 
     # A stretch is a run of matches at one distance between the two texts.
     stretches = matches.withColumn("shift", F.col("pos") - F.col("item_pos")).groupBy("doc_id", "item_id", "shift").agg(
