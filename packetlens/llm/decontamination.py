@@ -6,6 +6,10 @@ items that share windows of such a template are joined on the windows' hashes.
 A placeholder that stands for one value throughout an item has to stand for
 one value in the document too; otherwise the stretch only looks alike.
 
+A window goes on until it holds enough plain words, so texts rich in numbers
+and names have windows too.  Items with fewer plain words than that are too
+alike as templates and are searched for with their own values.
+
 All steps are built-in expressions, joins and aggregations.
 """
 
@@ -17,15 +21,16 @@ from pyspark.sql import functions as F
 from packetlens.session import broadcast_if_bounded, cut_lineage
 from packetlens.sources.tables import read_table
 
-WINDOW = 8  # words of a template window
+WINDOW = 8  # least words of a template window
 SHORT = 11  # items of fewer words get narrower windows
-MIN_PLAIN = 4  # words of a window that are not placeholders
+MIN_PLAIN = 4  # least words of a window that are not placeholders
 MIN_COVERAGE = 0.3  # share of an item's windows that a document has to hold
 MAX_BROADCAST_WINDOWS = 2_000_000  # about 50 MB
 
 # Private-use characters stand for, or mark, the values of placeholders.
 NAME, UNIT, NUMBER = "\ue000", "\ue001", "\ue002"
 MARKS = (NAME, UNIT, NUMBER)
+AFTER_MARKS = "\ue003"
 
 UNITS = (
     "mm", "cm", "m", "km", "inch", "inches", "feet", "ft", "mile", "miles", "g", "kg", "mg", "lb", "lbs", "ounces",
@@ -46,12 +51,6 @@ def _placeholders(text: Column, name: str, unit: str, number: str) -> Column:
     return F.lower(F.when(text.rlike(r"\p{Nd}"), with_numbers).otherwise(named))
 
 
-def template(text: Column) -> Column:
-    """Words of ``text`` in order, with one character for each placeholder."""
-    plain = _placeholders(text, f" {NAME} ", f"$1 {UNIT} ", f" {NUMBER} ")
-    return F.array_remove(F.split(plain, rf"[^\p{{L}}\p{{M}}{NAME}{UNIT}{NUMBER}]+"), "")
-
-
 def marked_words(text: Column) -> Column:
     """Words of ``text`` in order; the values of placeholders stay, behind their type's mark."""
     marked = _placeholders(text, f" {NAME}$0", f"$1 {UNIT}$2", f" {NUMBER}$0")
@@ -59,31 +58,62 @@ def marked_words(text: Column) -> Column:
     return F.regexp_extract_all(marked, F.lit(pattern), F.lit(0))
 
 
-def _windows(words: Column, width: int) -> Column:
-    """Windows of ``width`` words as ``(width, pos, window)``; empty for shorter texts."""
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
+def _is_slot(word: Column) -> Column:
+    return (word >= NAME) & (word < AFTER_MARKS)
+
+
+def _hashed_words(rows: DataFrame, key: str) -> DataFrame:
+    """Each text that has words: their hashes as a template and as they stand, and where plain words and placeholders are."""
+    words = rows.select(key, marked_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    places = F.sequence(F.lit(0), F.size("words") - 1)
+    return words.select(
+        key,
+        F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w))).alias("typed"),
+        F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 2, 1 << 30)).otherwise(w))).alias("valued"),
+        F.filter(places, lambda i: ~_is_slot(F.get("words", i))).alias("plain"),
+        F.filter(places, lambda i: _is_slot(F.get("words", i))).alias("slots"),
+    )
+
+
+def _windows(width: int, exact: bool) -> Column:
+    """Windows of a text's hashed words that begin at each word, as ``(pos, width, window)``.
+
+    A window has ``width`` words or, unless ``exact``, as many more as it takes
+    to hold ``MIN_PLAIN`` plain ones (all, if ``width`` is less).  ``window`` is
+    null where the text ends before.  Exact windows are made of values.
+    """
+    words = F.col("valued" if exact else "typed")
 
-    def window(i: Column) -> Column:
-        hashed = F.xxhash64(*[F.get(words, i + k) for k in range(width)])
-        return F.struct(F.lit(width).alias("width"), i.alias("pos"), hashed.alias("window"))
+    def window(start: Column, plain_before: Column) -> Column:
+        end = start + width
+        if not exact:
+            last = F.get("plain", plain_before + min(width, MIN_PLAIN) - 1)
+            end = F.greatest(end, F.coalesce(last, F.size(words)) + 1)
+        regular = F.xxhash64(*[F.get(words, start + k) for k in range(width)])
+        longer = F.xxhash64(regular, F.slice(words, start + width + 1, end - start - width))
+        hashed = F.when(end > F.size(words), None).when(end == start + width, regular).otherwise(longer)
+        return F.struct(start.alias("pos"), (end - start).alias("width"), hashed.alias("window"))
 
-    return F.coalesce(F.transform(starts, window), F.array().cast("array<struct<width:int,pos:int,window:bigint>>"))
+    # The n-th placeholder, at word i, has i - n plain words before it.
+    return F.concat(F.transform("plain", window), F.transform("slots", lambda i, n: window(i, i - n)))
 
 
-def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """All template windows of the items that hold enough plain words.
+def _item_windows(benchmark: DataFrame) -> tuple[DataFrame, list[tuple[int, bool]]]:
+    """All windows of the items, and the kinds of windows among them: least width, and if exact.
 
     A short item gets narrower windows, so that one changed word at its edge
     does not hide it.
     """
-    items = benchmark.select("item_id", template(F.col("text")).alias("words")).where(F.size("words") > 0)
-    short = F.size("words") < SHORT
-    every = _windows(F.col("words"), WINDOW)
-    for width in range(1, WINDOW):
-        every = F.when(short & (F.least(F.size("words"), F.lit(WINDOW - 1)) == width), _windows(F.col("words"), width)).otherwise(every)
-    placed = items.select("item_id", "words", F.size(every).alias("item_windows"), F.inline(every))
-    plain = F.size(F.filter(F.slice("words", F.col("pos") + 1, F.col("width")), lambda w: ~w.isin(*MARKS)))
-    return placed.where(plain >= F.least(F.col("width"), F.lit(MIN_PLAIN))).select("item_id", "width", "item_windows", F.col("pos").alias("item_pos"), "window")
+    items = _hashed_words(benchmark, "item_id")
+    size = F.size("typed")
+    least = F.when(size < SHORT, F.least(size, F.lit(WINDOW - 1))).otherwise(WINDOW)
+    exact = F.size("plain") < F.least(least, F.lit(MIN_PLAIN))
+    items = cut_lineage(items.withColumns({"least": least, "exact": exact}))
+    kinds = [(r.least, r.exact) for r in items.select("least", "exact").distinct().collect()]  # at most 2 * WINDOW
+    kinds = kinds or [(WINDOW, False)]
+    every = F.coalesce(*[F.when((F.col("least") == k[0]) & (F.col("exact") == k[1]), _windows(*k)) for k in kinds])
+    whole = items.select("item_id", F.filter(every, lambda w: w["window"].isNotNull()).alias("every"))
+    return whole.select("item_id", F.size("every").alias("item_windows"), F.inline("every")).withColumnRenamed("pos", "item_pos"), kinds
 
 
 def _slots(rows: DataFrame, key: str, pos: str, value: str) -> DataFrame:
@@ -101,17 +131,17 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_coverage: float
     and ``changed_slots`` (placeholder values that differ from the item's).
 
     Null and empty texts hold nothing and are held by nothing.  Repeated rows
-    count once.  An item shorter than a window has to occur as a whole.
+    count once.  An item shorter than a window has to occur as a whole, and one
+    with fewer than ``MIN_PLAIN`` plain words with its own numbers and names.
     """
     docs, items = documents.select("doc_id", "text"), benchmark.select("item_id", "text")
-    windows = cut_lineage(_item_windows(items))
-    widths = sorted(r.width for r in windows.select("width").distinct().collect())  # at most WINDOW values
-    index, _ = broadcast_if_bounded(windows, MAX_BROADCAST_WINDOWS)
+    windows, kinds = _item_windows(items)
+    index, _ = broadcast_if_bounded(cut_lineage(windows), MAX_BROADCAST_WINDOWS)
 
     # Documents are searched at every word, so it does not matter where a stretch begins.
-    words = docs.select("doc_id", template(F.col("text")).alias("words"))
-    every = F.concat(*[_windows(F.col("words"), w) for w in widths or [WINDOW]])
-    found = words.select("doc_id", F.inline(every)).join(index, ["width", "window"])
+    every = F.concat(*[_windows(*kind) for kind in kinds])
+    placed = _hashed_words(docs, "doc_id").select("doc_id", F.inline(every)).drop("width")
+    found = placed.where(F.col("window").isNotNull()).join(index, "window")
     matches = cut_lineage(found.select("doc_id", "item_id", "pos", "item_pos", "width", "item_windows"))
     suspects = docs.join(matches.select("doc_id").distinct(), "doc_id", "left_semi")
 
