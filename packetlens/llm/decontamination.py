@@ -75,27 +75,36 @@ def _hashed_words(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _windows(width: int, exact: bool) -> Column:
+def _windows(width: int, exact: bool, inside: bool = False) -> Column:
     """Windows of a text's hashed words that begin at each word, as ``(pos, width, window)``.
 
     A window has ``width`` words or, unless ``exact``, as many more as it takes
     to hold ``MIN_PLAIN`` plain ones (all, if ``width`` is less).  ``window`` is
     null where the text ends before.  Exact windows are made of values.
+
+    An item's first word is plain, but looks like a name ``inside`` another text,
+    as in "Question: What is".  Names there also begin a window as plain words.
     """
     words = F.col("valued" if exact else "typed")
 
-    def window(start: Column, plain_before: Column) -> Column:
+    def window(start: Column, plain_before: Column, opening: bool = False) -> Column:
         end = start + width
         if not exact:
-            last = F.get("plain", plain_before + min(width, MIN_PLAIN) - 1)
+            more = min(width, MIN_PLAIN) - opening
+            last = F.get("plain", plain_before + more - 1) if more else start
             end = F.greatest(end, F.coalesce(last, F.size(words)) + 1)
-        regular = F.xxhash64(*[F.get(words, start + k) for k in range(width)])
+        first = F.get("valued" if opening else words, start)
+        regular = F.xxhash64(first, *[F.get(words, start + k) for k in range(1, width)])
         longer = F.xxhash64(regular, F.slice(words, start + width + 1, end - start - width))
         hashed = F.when(end > F.size(words), None).when(end == start + width, regular).otherwise(longer)
         return F.struct(start.alias("pos"), (end - start).alias("width"), hashed.alias("window"))
 
     # The n-th placeholder, at word i, has i - n plain words before it.
-    return F.concat(F.transform("plain", window), F.transform("slots", lambda i, n: window(i, i - n)))
+    every = [F.transform("plain", lambda i, n: window(i, n)), F.transform("slots", lambda i, n: window(i, i - n))]
+    if inside and not exact:
+        is_name = lambda i: F.get(words, i) == F.xxhash64(F.lit(NAME))
+        every.append(F.transform("slots", lambda i, n: F.when(is_name(i), window(i, i - n, opening=True))))
+    return F.concat(*every)
 
 
 def _item_windows(benchmark: DataFrame) -> tuple[DataFrame, list[tuple[int, bool]]]:
@@ -139,7 +148,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_coverage: float
     index, _ = broadcast_if_bounded(cut_lineage(windows), MAX_BROADCAST_WINDOWS)
 
     # Documents are searched at every word, so it does not matter where a stretch begins.
-    every = F.concat(*[_windows(*kind) for kind in kinds])
+    every = F.concat(*[_windows(*kind, inside=True) for kind in kinds])
     placed = _hashed_words(docs, "doc_id").select("doc_id", F.inline(every)).drop("width")
     found = placed.where(F.col("window").isNotNull()).join(index, "window")
     matches = cut_lineage(found.select("doc_id", "item_id", "pos", "item_pos", "width", "item_windows"))
