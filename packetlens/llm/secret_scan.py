@@ -31,7 +31,11 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 UUID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
 RULER = r"^([-=_/+])\1*$"
-EXAMPLE = r"(?i)example|placeholder|changeme"
+# Parts between separators that say they are no secret, and a key that is published as an example.
+EXAMPLE = (
+    r"(?i)wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+    r"|[=/_-]?[^=/_-]*(?:example|placeholder|changeme)[^=/_-]*[=/_-]?"
+)
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,8 @@ class EntropyRule:
     hexadecimal: float = 3.0
     with_digits: float = 3.5
     letters: float = 4.1
-    allowed: tuple[str, ...] = (UUID, RULER, EXAMPLE)
+    allowed: tuple[str, ...] = (UUID, RULER)
+    harmless_parts: str = EXAMPLE  # left out; what stands before and after is measured
 
 
 SPAN = "array<struct<start:int,kind_order:int,end:int,kind:string>>"
@@ -106,6 +111,12 @@ def max_window_entropy(candidate: Column, window: int) -> Column:
     )
 
 
+def _holds_random(candidate: Column, rule: EntropyRule) -> Column:
+    """True if a stretch of ``candidate`` between harmless parts is random."""
+    stretches = F.split(F.regexp_replace(candidate, rule.harmless_parts, " "), " ")
+    return F.exists(F.filter(stretches, lambda s: F.length(s) >= rule.window), lambda s: _is_random(s, rule))
+
+
 def _is_random(candidate: Column, rule: EntropyRule) -> Column:
     allowed = F.lit(False)
     for pattern in rule.allowed:
@@ -130,7 +141,7 @@ def secret_spans(text: Column, rule: EntropyRule = EntropyRule()) -> Column:
         F.when(text.rlike(ASSIGNMENT), _spans(text, ASSIGNMENT, "assign", lambda v: F.length(v) >= 6, group=2)).otherwise(none),
         F.when(text.contains("AKIA"), _spans(text, ACCESS_KEY, "access", lambda v: F.length(v) >= 20)).otherwise(none),
         F.when(text.rlike(r"[0-9a-f]{24}"), _spans(text, HEX_RUN, "hex", lambda v: F.lit(True))).otherwise(none),
-        F.when(text.rlike(CANDIDATE), _spans(text, CANDIDATE, "entropy", lambda v: _is_random(v, rule))).otherwise(none),
+        F.when(text.rlike(CANDIDATE), _spans(text, CANDIDATE, "entropy", lambda v: _holds_random(v, rule))).otherwise(none),
     ]
     return F.array_sort(F.concat(*base))
 
