@@ -43,12 +43,15 @@ class EntropyRule:
     """Least entropy, in bits per character, at which a window of ``window`` characters is random.
 
     Classes are tried in order of the fields.  Strings without digits are held
-    to the highest bound, since compound words and paths are made of letters.
+    to the highest bounds, since compound words and paths are made of letters.
+    In one case there are fewer letters to choose from, so random strings reach
+    less; the bound for them is just above long compound words.
     """
 
     window: int = 20
     hexadecimal: float = 3.0
     with_digits: float = 3.5
+    one_case: float = 3.9
     letters: float = 4.1
     allowed: tuple[str, ...] = (UUID, RULER)
     harmless_parts: str = EXAMPLE  # left out; what stands before and after is measured
@@ -124,6 +127,7 @@ def _is_random(candidate: Column, rule: EntropyRule) -> Column:
     bound = (
         F.when(candidate.rlike(r"^(?=.*[0-9])([0-9a-f]+|[0-9A-F]+)$"), rule.hexadecimal)
         .when(candidate.rlike("[0-9]"), rule.with_digits)
+        .when(candidate.rlike("^([a-z]+|[A-Z]+)$"), rule.one_case)
         .otherwise(rule.letters)
     )
     return F.when(allowed, False).otherwise(max_window_entropy(candidate, rule.window) >= bound)
