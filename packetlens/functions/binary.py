@@ -42,14 +42,6 @@ def dotted_quad_at(b: Column | str, offset: Column | int) -> Column:
     return F.concat_ws(".", *[uint_be_at(b, off + i, 1).cast("string") for i in range(4)])
 
 
-def uint_be(b: Column | str, offset: Column | int, width: int) -> Column:
-    """Big-endian unsigned integer of ``width`` bytes at ``offset``; NULL past the end."""
-    b = _col(b)
-    off = _lit(offset)
-    value = F.conv(F.hex(b.substr(off + 1, F.lit(width))), 16, 10).cast("long")
-    return F.when(byte_length(b) >= off + width, value)
-
-
 def uint_le(b: Column | str, offset: int, width: int) -> Column:
     """Little-endian unsigned integer of ``width`` bytes at ``offset``; NULL past the end."""
     b = _col(b)

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from packetlens.functions.binary import dotted_quad_at, uint_be_at
 
-# EtherType values (hex) that mark an Ethernet II frame; they are tested before
+# EtherType values that mark an Ethernet II frame; they are tested before
 # the IEEE 802.3 length rule.
-ETHERNET_II_TYPES_HEX = (
-    "0800 86dd 8137 0806 8100 88cc 9000 8035 0200 0600 0500 1000 6001 6002 "
-    "6003 6004 6007 8038 803c 803e 805b 805c 809b 80f3 8847 8848 8863 8864"
+ETHERNET_II_TYPES = (
+    0x0200, 0x0500, 0x0600, 0x0800, 0x0806, 0x1000, 0x6001, 0x6002, 0x6003, 0x6004,
+    0x6007, 0x8035, 0x8038, 0x803C, 0x803E, 0x805B, 0x805C, 0x809B, 0x80F3, 0x8100,
+    0x8137, 0x86DD, 0x8847, 0x8848, 0x8863, 0x8864, 0x88CC, 0x9000,
 )
-ETHERNET_II_TYPES = tuple(int(t, 16) for t in ETHERNET_II_TYPES_HEX.split())
 
 ETHERTYPE_IPV4 = 0x0800
 ETHERNET_HEADER = 14  # destination MAC, source MAC, EtherType

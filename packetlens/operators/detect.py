@@ -10,15 +10,19 @@ Physical plan
 -------------
 The rule table comes from rule feeds and does not grow with the traffic, so
 it is the build side of a broadcast hash join, after a check that its row
-count and estimated bytes are within ``MAX_BROADCAST_RULES`` and
-``MAX_BROADCAST_RULE_BYTES``.  Each packet is probed twice, once
-under its destination port and once under the wildcard bucket ``-1``
-(``explode`` of a two-element array), so the hash key is
-``(protocol, port bucket)`` and only the rules that can apply are tested.
-The packet side is never shuffled; the remaining header tests and the
-payload test are a residual condition evaluated in generated code.  A rule
-set above the bound is split into chunks that are each broadcast (the
-packets are scanned once per chunk) instead of shipping an unbounded table.
+count and estimated bytes are within bounds.  The packet side is never
+shuffled.  A rule set above the bounds is split into chunks that are each
+broadcast (the packets are scanned once per chunk) instead of shipping an
+unbounded table.
+
+* Exact signatures (``match_patterns``): one pass over a payload finds the
+  patterns that it holds, whatever their number.  The pattern found is the hash
+  key, so a packet only meets rules whose pattern it holds.
+* Headers alone, and approximate signatures (``join_rules``): each packet is
+  probed twice, once under its destination port and once under the wildcard
+  bucket ``-1``, so the hash key is ``(protocol, port bucket)``.
+
+The remaining header tests are a residual condition of the join.
 """
 
 from __future__ import annotations
@@ -30,11 +34,15 @@ from pyspark.sql import functions as F
 
 from packetlens.operators.rules import NO_PORT_BUCKET, usable_rules
 from packetlens.functions.edit_distance import within_edits
+from packetlens.functions.multi_pattern import patterns_in
 from packetlens.operators.search import approx_prefilter
 from packetlens.session import row_count_at_most
 
 MAX_BROADCAST_RULES = 500_000
 MAX_BROADCAST_RULE_BYTES = 256 * 1024 * 1024  # estimated row data of one broadcast piece
+# The same for rules whose patterns are searched together: each Python worker
+# holds about 30 times the patterns' bytes, which are a small part of the rows.
+MAX_SEARCHED_RULE_BYTES = 32 * 1024 * 1024
 
 RULE_SIDE_COLUMNS = [
     "feed", "line_no", "sid", "rule_protocol", "rule_src_ip", "rule_dst_ip",
@@ -77,37 +85,41 @@ def with_port_buckets(packets: DataFrame) -> DataFrame:
 
 def header_applies() -> Column:
     """Join condition of a bucketed packet row and a rule row (payload not considered)."""
+    return (F.col("bucket") == F.col("port_bucket")) & _other_fields_apply()
+
+
+def whole_header_applies() -> Column:
+    """Join condition of a packet row and a rule row (payload not considered)."""
+    return F.col("port_bucket").isin(NO_PORT_BUCKET, F.col("dst_port")) & _other_fields_apply()
+
+
+def _other_fields_apply() -> Column:
     return (
         (F.col("protocol") == F.col("rule_protocol"))
-        & (F.col("bucket") == F.col("port_bucket"))
         & (F.col("src_ip_any") | (F.col("rule_src_ip") == F.col("src_ip")))
         & (F.col("dst_ip_any") | (F.col("rule_dst_ip") == F.col("dst_ip")))
         & (F.col("src_port_num").isNull() | (F.col("src_port_num") == F.col("src_port")))
     )
 
 
-def payload_applies(k: int = 0) -> Column:
-    """Join-safe payload condition: the pattern occurs in the payload (``k = 0``).
+def payload_applies(k: int) -> Column:
+    """Join-safe payload condition: the built-in prefilter of matching within ``k > 0`` edits.
 
-    For ``k > 0`` this is the built-in prefilter of approximate matching; the
-    rows it keeps still need :func:`payload_verified`.  An empty pattern
+    The rows it keeps still need :func:`payload_verified`.  An empty pattern
     matches every payload, an empty one included.
     """
-    if k == 0:
-        return F.contains(F.col("payload"), F.col("pattern"))
     return (F.col("pattern_len") == 0) | approx_prefilter(F.col("payload"), F.col("pattern"), k)
 
 
-def payload_verified(k: int = 0) -> Column:
+def payload_verified(k: int) -> Column:
     """Filter applied after the join: the exact ``k``-edit test of the prefiltered pairs."""
-    if k == 0:
-        return F.lit(True)
     return (F.col("pattern_len") == 0) | within_edits(F.col("payload"), F.col("pattern"), k)
 
 
 def _row_bytes(rules: DataFrame) -> Column:
-    """Estimated size of a rule row: its strings and binaries plus a fixed part per column."""
-    varying = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in rules.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    """Estimated size of a rule row: its strings, binaries and ranges plus a fixed part per column."""
+    size = {"string": F.octet_length, "binary": F.octet_length, "array": lambda name: F.size(name) * 32}
+    varying = [F.coalesce(size[kind](f.name), F.lit(0)) for f in rules.schema.fields if (kind := f.dataType.typeName()) in size]
     return reduce(lambda a, b: a + b, varying, F.lit(8 * len(rules.columns))).cast("long")
 
 
@@ -148,6 +160,27 @@ def join_rules(
     return reduce(DataFrame.unionByName, joined)
 
 
+def match_patterns(
+    packets: DataFrame,
+    rules: DataFrame,
+    condition: Column,
+    how: str = "inner",
+    max_broadcast_rules: int = MAX_BROADCAST_RULES,
+) -> DataFrame:
+    """Join packets with the rules whose ``pattern`` their ``payload`` holds, under ``condition``.
+
+    An empty pattern is held by every payload but null.  With ``how="left"`` a
+    packet without any rule gives at least one row, with null rule columns.
+    """
+    joined = []
+    for chunk in rule_chunks(rules, max_broadcast_rules, MAX_SEARCHED_RULE_BYTES):
+        patterns = [bytes(r.pattern) for r in chunk.select("pattern").distinct().collect()]
+        explode = F.explode_outer if how == "left" else F.explode
+        probes = packets.withColumn("found", patterns_in(F.col("payload"), patterns)).withColumn("found", explode("found"))
+        joined.append(probes.join(F.broadcast(chunk), (F.col("found") == F.col("pattern")) & condition, how))
+    return reduce(DataFrame.unionByName, joined)
+
+
 def inspectable(packets: DataFrame) -> DataFrame:
     return packets.filter(F.col("status") == "ok")
 
@@ -166,6 +199,8 @@ def header_join(packets: DataFrame, compiled_rules: DataFrame) -> DataFrame:
 def match_signatures(packets: DataFrame, compiled_rules: DataFrame, k: int = 0, max_pattern_len: int | None = None) -> DataFrame:
     """Alerts: one row per inspectable packet and usable rule whose header and pattern apply."""
     rules = rule_side(compiled_rules, max_pattern_len)
+    if k == 0:
+        return match_patterns(inspectable(packets), rules, whole_header_applies()).select(*ALERT_COLUMNS)
     alerts = join_rules(inspectable(packets), rules, header_applies() & payload_applies(k))
     return alerts.filter(payload_verified(k)).select(*ALERT_COLUMNS)
 

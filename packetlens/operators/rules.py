@@ -21,11 +21,14 @@ SUPPORTED_PROTOCOLS = ("tcp", "udp")
 # Statuses in the order they are tested; the first that applies wins.
 RULE_STATUSES = ("no_sid", "bad_header", "no_content", "bad_content", "unsupported_protocol", "inert_header", "ok")
 
-HEX_SEGMENT = r"^([0-9A-Fa-f]{2} ?)*$"
+# Repeated groups are possessive (``*+``): Java then needs no stack for them, so a
+# rule of any length can be read.  ``\z`` is the very end; ``$`` also matches
+# before a last line break.
+HEX_SEGMENT = r"\A([0-9A-Fa-f]{2} ?)*+\z"
 ABOVE_LATIN1 = r"[^\x00-\xFF]"
 OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_ADDRESS = rf"^{OCTET}(\.{OCTET}){{3}}$"
-PORT_NUMBER = r"^(0|[1-9][0-9]{0,4})$"
+IPV4_ADDRESS = rf"\A{OCTET}(\.{OCTET}){{3}}\z"
+PORT_NUMBER = r"\A(0|[1-9][0-9]{0,4})\z"
 NO_PORT_BUCKET = -1  # bucket of rules whose destination port is "any"
 
 COMPILED_COLUMNS = [

@@ -4,8 +4,7 @@
 over the capture records:
 
 1. every record is decoded with built-in expressions where it is read (no
-   shuffle; an input read by fewer tasks than there are cores is small and
-   is first spread over them);
+   shuffle);
 2. inspectable packets are broadcast-joined with the usable rules, and in
    the same left outer join every corrupt record is kept as a *marker* row
    (it has no join key, so it never matches a rule);
@@ -25,19 +24,20 @@ final shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetlens.operators.decode import decode_packets
 from packetlens.operators.detect import (
     ALERT_COLUMNS,
     MAX_BROADCAST_RULES,
-    count_alerts,
     header_applies,
     join_rules,
+    match_patterns,
     payload_applies,
     payload_verified,
     rule_side,
+    whole_header_applies,
 )
 from packetlens.functions.edit_distance import within_edits
 from packetlens.operators.rules import compile_rules
@@ -81,10 +81,13 @@ def record_frames(records: DataFrame) -> DataFrame:
     )
 
 
-def alert_hits(records: DataFrame, rules: DataFrame, k: int = 0, max_broadcast_rules: int = MAX_BROADCAST_RULES) -> DataFrame:
+def alert_hits(
+    records: DataFrame, rules: DataFrame, k: int = 0, max_broadcast_rules: int = MAX_BROADCAST_RULES, header: Column | None = None
+) -> DataFrame:
     """Rule hits of any set of capture records, plus a marker row per corrupt record.
 
-    ``rules`` are rule-side rows (see ``rule_side``).  Works row by row, so it
+    ``rules`` are rule-side rows (see ``rule_side``).  ``header`` replaces the
+    test whether a rule's header applies (exact matching only).  Works row by row, so it
     serves batches and stream micro-batches alike.  Columns are the alert
     columns plus ``corrupt`` and ``reason``; copies are not yet removed and
     stops not yet applied (see :func:`resolve_alerts`).
@@ -96,11 +99,13 @@ def alert_hits(records: DataFrame, rules: DataFrame, k: int = 0, max_broadcast_r
     # are corrupt markers, are dropped after the join.
     probe_protocol = F.when((F.col("status") == "ok") & ~F.col("corrupt"), F.col("protocol"))
     candidates = packets.withColumn("protocol", probe_protocol).select(*PROBE_COLUMNS)
-    condition = header_applies() & payload_applies(k)
-    joined = join_rules(candidates, rules, condition, how="left", max_broadcast_rules=max_broadcast_rules)
+    marker = F.col("corrupt")
+    if k == 0:
+        joined = match_patterns(candidates, rules, whole_header_applies() if header is None else header, "left", max_broadcast_rules)
+        return joined.filter(marker | F.col("line_no").isNotNull()).select(*ALERT_COLUMNS, "corrupt", "reason")
+    joined = join_rules(candidates, rules, header_applies() & payload_applies(k), "left", max_broadcast_rules)
     # Two conjuncts, so Spark evaluates the first below the Python matcher
     # (which then sees only rule hits and markers, never every packet).
-    marker = F.col("corrupt")
     return joined.filter((marker | F.col("line_no").isNotNull()) & (marker | payload_verified(k))).select(
         *ALERT_COLUMNS, "corrupt", "reason"
     )
@@ -177,11 +182,6 @@ def detect_alerts(
     return resolve_alerts(hits, tables.capture_files, max_broadcast_files)
 
 
-def run_detection(tables: CaptureTables, k: int = 0, max_pattern_len: int | None = None) -> DataFrame:
-    """Alert counts of the detection job (``alert_counts`` rows) from the raw tables."""
-    return count_alerts(detect_alerts(tables, k=k, max_pattern_len=max_pattern_len))
-
-
 def report_lines(counts: DataFrame, delimiter: str = ", ") -> DataFrame:
     """Report lines ``key<TAB>count`` with key ``sid, src:port, dst:port`` (``line`` column).
 

@@ -13,7 +13,7 @@ LINES = [
     ("a.rules", 2, 'alert tcp any any -> any 6113 (content:"|7E 01 C4|"; sid:7400012; rev:3;)'),
     ("a.rules", 3, "   "),
     ("a.rules", 4, "# alert tcp any any -> any 80 (content:\"x\"; sid:5;)"),
-    ("a.rules", 5, '  alert UDP any any -> any 53 (content:"|0a 1b 2d|abc|3f 4d|"; sid:7;)\r'),
+    ("a.rules", 5, '  alert UDP any any -> any 53 (content:"|5e c0 07|tram|99|"; sid:7;)\r'),
     ("a.rules", 6, 'alert tcp any any -> any 80 (content:"|zz|"; sid:8;)'),
     ("a.rules", 7, 'alert tcp any any -> any 80 (msg:"no sid"; content:"x";)'),
     ("a.rules", 8, 'alert icmp any any -> any any (content:"ping"; sid:9;)'),
@@ -34,7 +34,7 @@ def test_fields_patterns_and_status(spark):
     r = rows[("a.rules", 2)]
     assert (r.sid, r.protocol, r.dst_port, r.hex, r.status) == ("7400012", "tcp", "6113", "7E01C4", "ok")
     r = rows[("a.rules", 5)]
-    assert (r.protocol, r.hex, r.status) == ("udp", "0A1B2D6162633F4D", "ok")
+    assert (r.protocol, r.hex, r.status) == ("udp", "5EC0077472616D99", "ok")
     assert rows[("a.rules", 6)].status == "bad_content"
     assert rows[("a.rules", 7)].status == "no_sid"
     assert rows[("a.rules", 8)].status == "unsupported_protocol"
@@ -47,3 +47,18 @@ def test_skipped_and_duplicates(spark):
     assert sorted(tuple(r) for r in skipped_lines(lines).collect()) == [("a.rules", 3), ("a.rules", 4)]
     dups = {r.sid: r.lines for r in duplicate_sids(compiled).collect()}
     assert dups == {"7": 2}
+
+
+def test_no_line_stops_the_job(spark):
+    """Very long contents, and tokens that end in characters which patterns may take for a line end."""
+    values = [
+        f'alert tcp any any -> any 80 (content:"|{"5e c0 " * 50_000}|"; sid:1;)',
+        f'alert tcp any any -> any 80 (content:"{"tram" * 50_000}"; sid:2;)',
+        f'alert tcp any any -> any 80 (content:"{"|99|x" * 20_000}"; sid:3;)',
+        'alert tcp any any -> any 80\u0085 (content:"x"; sid:4;)',
+        'alert tcp 10.0.0.1\u2028 any -> any 80 (content:"x"; sid:5;)',
+        f'alert tcp {"[" * 50_000} any -> any {"9" * 50_000} (content:"x"; sid:6;)',
+    ]
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "feed string, line_no int, value string")
+    got = {r.line_no: (r.status, r.pattern_len) for r in compile_rules(parse_rules(lines)).collect()}
+    assert got == {0: ("ok", 100_000), 1: ("ok", 200_000), 2: ("ok", 40_000), 3: ("inert_header", 1), 4: ("inert_header", 1), 5: ("inert_header", 1)}
