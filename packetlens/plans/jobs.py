@@ -26,6 +26,7 @@ from packetlens.operators.detect import ALERT_COLUMNS, JOIN_COLUMNS, count_alert
 from packetlens.operators.rules import COMPILED_COLUMNS, duplicate_sids as find_duplicate_sids
 from packetlens.operators.rules import status_summary as rule_status_counts
 from packetlens.plans import detection
+from packetlens.plans.networks import detect_network_alerts
 from packetlens.plans.export import export_packet_fields, write_compiled_rules
 from packetlens.session import cut_lineage, scratch_path
 from packetlens.sources import captures
@@ -215,6 +216,16 @@ def alert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_alerts(_alerts(spark, base_dir))
 
 
+def network_rule_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert counts when address blocks, lists, exceptions, port ranges and variables apply.
+
+    Rules with an address or port that cannot be read are written as a list.
+    """
+    alerts, left_out = detect_network_alerts(load_tables(spark, base_dir))
+    left_out.write.parquet(scratch_path(spark, "unread_rules"))
+    return count_alerts(alerts)
+
+
 def alert_counts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alert counts when patterns may match within one edit."""
     return count_alerts(_alerts(spark, base_dir, k=APPROX_EDITS))
