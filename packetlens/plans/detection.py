@@ -75,6 +75,10 @@ def record_frames(records: DataFrame) -> DataFrame:
         "file_id",
         F.col("rec_offset").alias("offset"),
         capture_time(F.col("ts_sec"), F.col("ts_usec")).alias("ts"),
+        "ts_sec",
+        "ts_usec",
+        "incl_len",
+        "orig_len",
         data.alias("frame"),
         corrupt(incl, data).alias("corrupt"),
         F.when(bad_length(incl), "bad_length").otherwise("cut_off").alias("reason"),
@@ -82,12 +86,18 @@ def record_frames(records: DataFrame) -> DataFrame:
 
 
 def alert_hits(
-    records: DataFrame, rules: DataFrame, k: int = 0, max_broadcast_rules: int = MAX_BROADCAST_RULES, header: Column | None = None
+    records: DataFrame,
+    rules: DataFrame,
+    k: int = 0,
+    max_broadcast_rules: int = MAX_BROADCAST_RULES,
+    header: Column | None = None,
+    carried: list[str] | None = None,
 ) -> DataFrame:
     """Rule hits of any set of capture records, plus a marker row per corrupt record.
 
     ``rules`` are rule-side rows (see ``rule_side``).  ``header`` replaces the
-    test whether a rule's header applies (exact matching only).  Works row by row, so it
+    test whether a rule's header applies, and ``carried`` names more fields of
+    the record to keep (both with exact matching only).  Works row by row, so it
     serves batches and stream micro-batches alike.  Columns are the alert
     columns plus ``corrupt`` and ``reason``; copies are not yet removed and
     stops not yet applied (see :func:`resolve_alerts`).
@@ -98,11 +108,11 @@ def alert_hits(
     # intact packets get a join key; the others find no rule and, unless they
     # are corrupt markers, are dropped after the join.
     probe_protocol = F.when((F.col("status") == "ok") & ~F.col("corrupt"), F.col("protocol"))
-    candidates = packets.withColumn("protocol", probe_protocol).select(*PROBE_COLUMNS)
+    candidates = packets.withColumn("protocol", probe_protocol).select(*PROBE_COLUMNS, *(carried or []))
     marker = F.col("corrupt")
     if k == 0:
         joined = match_patterns(candidates, rules, whole_header_applies() if header is None else header, "left", max_broadcast_rules)
-        return joined.filter(marker | F.col("line_no").isNotNull()).select(*ALERT_COLUMNS, "corrupt", "reason")
+        return joined.filter(marker | F.col("line_no").isNotNull()).select(*ALERT_COLUMNS, "corrupt", "reason", *(carried or []))
     joined = join_rules(candidates, rules, header_applies() & payload_applies(k), "left", max_broadcast_rules)
     # Two conjuncts, so Spark evaluates the first below the Python matcher
     # (which then sees only rule hits and markers, never every packet).
@@ -114,10 +124,15 @@ def alert_hits(
 def resolve_alerts(
     hits: DataFrame, catalogue: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES, columns: list[str] = ALERT_COLUMNS
 ) -> DataFrame:
-    """Hit rows of readable files before each file's first corrupt record, copies removed.
+    """:func:`resolved_hits` with ``columns`` only, copies removed."""
+    return resolved_hits(hits, catalogue, max_broadcast_files).select(*columns).distinct()
+
+
+def resolved_hits(hits: DataFrame, catalogue: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """Hit rows of readable files before each file's first corrupt record.
 
     ``hits`` are rows keyed by ``file_id, offset`` plus one marker row
-    (``corrupt`` true) per corrupt record; ``columns`` are kept.
+    (``corrupt`` true) per corrupt record.
     """
     stops = hits.filter("corrupt").groupBy("file_id").agg(F.min("offset").alias("stop_offset"))
     files = readable_files(catalogue).select("file_id").join(stops, "file_id", "left")
@@ -126,8 +141,6 @@ def resolve_alerts(
         hits.filter(~F.col("corrupt"))
         .join(files, "file_id")
         .filter(before_stop(F.col("offset"), F.col("stop_offset")))
-        .select(*columns)
-        .distinct()
     )
 
 

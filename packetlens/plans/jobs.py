@@ -26,6 +26,7 @@ from packetlens.operators.detect import ALERT_COLUMNS, JOIN_COLUMNS, count_alert
 from packetlens.operators.rules import COMPILED_COLUMNS, duplicate_sids as find_duplicate_sids
 from packetlens.operators.rules import status_summary as rule_status_counts
 from packetlens.plans import detection
+from packetlens.plans.alert_captures import export_alerts
 from packetlens.plans.networks import detect_network_alerts
 from packetlens.plans.export import export_packet_fields, write_compiled_rules
 from packetlens.session import cut_lineage, scratch_path
@@ -226,6 +227,11 @@ def network_rule_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_alerts(alerts)
 
 
+def alert_packet_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index of the packets that raised alerts, which are also written as capture files."""
+    return export_alerts(load_tables(spark, base_dir), scratch_path(spark, "alert_captures"))
+
+
 def alert_counts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alert counts when patterns may match within one edit."""
     return count_alerts(_alerts(spark, base_dir, k=APPROX_EDITS))

@@ -66,6 +66,7 @@ if cloudpickle is not None and hasattr(cloudpickle, "register_pickle_by_value"):
 MIN_SPLIT_BYTES = 4096
 PIECE_BYTES = 16 << 20  # frame bytes that a task hands on at once
 READ_AHEAD = 1 << 20
+HEADERS_AHEAD = 1 << 16  # the same where only record headers are read
 MIN_CHAIN = 8  # record headers a guessed entry must chain through
 MAX_TIME_STEP = 86400  # seconds between consecutive records of a guessed chain
 _HEADER = "<IIII"  # ts_sec, ts_usec, incl_len, orig_len
@@ -113,15 +114,18 @@ RECORD_SCHEMA = StructType(
 )
 
 
-def _open(location: str):
-    """Random-access file for a local path, or a URI as Spark or Arrow writes it."""
+def resolve(location: str):
+    """File system and path of a local path, or of a URI as Spark or Arrow writes it."""
     from pyarrow import fs
 
     location = re.sub(r"^file:/+", "/", re.sub(r"^s3[an]://", "s3://", location))
     if "://" in location:
-        filesystem, path = fs.FileSystem.from_uri(location)
-    else:
-        filesystem, path = fs.LocalFileSystem(), location
+        return fs.FileSystem.from_uri(location)
+    return fs.LocalFileSystem(), location
+
+
+def _open(location: str):
+    filesystem, path = resolve(location)
     return filesystem.open_input_file(path)
 
 
@@ -302,30 +306,68 @@ def _verify(split_size: int):
     return run
 
 
-def _records(split_size: int):
-    """Record pass: the records whose header starts in each confirmed range, in pieces of bounded size."""
-    numbers = ["file_id", "offset", "ts_sec", "ts_usec", "incl_len", "orig_len"]
+def read_records(location: str, start: int, limit: int):
+    """Records of a file whose headers start from ``start`` on and before ``limit``, in lists of bounded size.
 
-    def table(rows):
-        return pd.DataFrame(rows, columns=RECORD_SCHEMA.names).astype({n: "int64" for n in numbers})
+    Each is ``(offset, ts_sec, ts_usec, incl_len, orig_len, frame)``.  ``start``
+    has to be the start of a record, and all records before ``limit`` whole.
+    """
+    at, rows, held = start, [], 0
+    with io.BufferedReader(_open(location), READ_AHEAD) as f:
+        f.seek(at)
+        while at < limit:
+            ts_sec, ts_usec, incl, orig = struct.unpack(_HEADER, f.read(RECORD_HEADER_BYTES))
+            rows.append((at, ts_sec, ts_usec, incl, orig, f.read(incl)))
+            at, held = at + RECORD_HEADER_BYTES + incl, held + incl
+            if held >= PIECE_BYTES:
+                yield rows
+                rows, held = [], 0
+    yield rows
+
+
+def scan_limit(location: str) -> int:
+    """Where the records of a file end: at its first corrupt record or its end; 0 for other formats."""
+    with io.BufferedReader(_open(location), HEADERS_AHEAD) as f:
+        size = f.seek(0, io.SEEK_END)
+        f.seek(0)
+        if f.read(PCAP_HEADER_BYTES)[:4].hex() != CLASSIC_PCAP_MAGIC:
+            return 0
+        at = PCAP_HEADER_BYTES
+        while at + RECORD_HEADER_BYTES <= size:
+            f.seek(at + 8)
+            incl = struct.unpack("<I", f.read(4))[0]
+            if not 1 <= incl <= MAX_RECORD_BYTES or at + RECORD_HEADER_BYTES + incl > size:
+                break
+            at += RECORD_HEADER_BYTES + incl
+        return at
+
+
+def _records(batches):
+    """Record pass: the records whose header starts in each confirmed range."""
+    numbers = ["file_id", "offset", "ts_sec", "ts_usec", "incl_len", "orig_len"]
+    for r in (row for pdf in batches for row in pdf.itertuples(index=False)):
+        for rows in read_records(r.location, int(r.entry), int(r.limit)):
+            yield pd.DataFrame([(r.file_id, r.path, *row) for row in rows], columns=RECORD_SCHEMA.names).astype({n: "int64" for n in numbers})
 
-    def run(batches):
-        for r in (row for pdf in batches for row in pdf.itertuples(index=False)):
-            # The confirmed chain ends at the exit, or at the corrupt record.
-            limit = int(r.exit if pd.isna(r.stop) else r.stop)
-            at, rows, held = int(r.entry), [], 0
-            with io.BufferedReader(_open(r.location), READ_AHEAD) as f:
-                f.seek(at)
-                while at < limit:
-                    ts_sec, ts_usec, incl, orig = struct.unpack(_HEADER, f.read(RECORD_HEADER_BYTES))
-                    rows.append((r.file_id, r.path, at, ts_sec, ts_usec, incl, orig, f.read(incl)))
-                    at, held = at + RECORD_HEADER_BYTES + incl, held + incl
-                    if held >= PIECE_BYTES:
-                        yield table(rows)
-                        rows, held = [], 0
-            yield table(rows)
 
-    return run
+def _counts(batches):
+    """Records of each confirmed range and, where a file stops early, the reason; frames are passed over."""
+    for pdf in batches:
+        rows = []
+        for r in pdf.itertuples(index=False):
+            at, packets, reason = int(r.entry), 0, None
+            with io.BufferedReader(_open(r.location), HEADERS_AHEAD) as f:
+                while at < int(r.limit):
+                    f.seek(at + 8)
+                    at += RECORD_HEADER_BYTES + struct.unpack("<I", f.read(4))[0]
+                    packets += 1
+                if r.stopped:
+                    f.seek(at + 8)
+                    length = f.read(4)
+                    bad = at + RECORD_HEADER_BYTES <= r.size and not 1 <= struct.unpack("<I", length)[0] <= MAX_RECORD_BYTES
+                    reason = "bad_length" if bad else "cut_off"
+            rows.append((r.file_id, packets, at if r.stopped else None, reason))
+        yield pd.DataFrame(rows, columns=["file_id", "packets", "stop_offset", "stop_reason"]).astype({"file_id": "int64", "packets": "int64", "stop_offset": "Int64"})
 
 
 def file_ranges(files: DataFrame, split_size: int) -> DataFrame:
@@ -346,12 +388,13 @@ def spread_ranges(ranges: DataFrame) -> DataFrame:
     return ranges.repartition(parts, "file_id", "split_no")
 
 
-def scan_pcap_files(files: DataFrame, split_size: int) -> DataFrame:
-    """Records of the listed pcap files, read as byte ranges of ``split_size`` bytes.
+def record_ranges(files: DataFrame, split_size: int) -> DataFrame:
+    """Byte ranges that hold all records of the listed pcap files, each about ``split_size`` bytes.
 
-    ``files`` lists ``file_id, path, location`` (``location`` is where the
-    bytes are, ``path`` is carried into the output).  Returns the columns of
-    the record scan: ``file_id, path, offset, ts, incl_len, orig_len, frame``.
+    ``files`` lists ``file_id, path, location`` (``location`` is where the bytes
+    are).  Adds ``size``, ``entry`` (the first record's offset), ``limit`` (no
+    record of the range starts there or later) and ``stopped``, which says that
+    the file has a corrupt record at ``limit``, where its scan ends.
     """
     if split_size < MIN_SPLIT_BYTES:
         raise ValueError(f"split size must be at least {MIN_SPLIT_BYTES} bytes")
@@ -378,7 +421,28 @@ def scan_pcap_files(files: DataFrame, split_size: int) -> DataFrame:
     work = confirmed.join(bounds.select("file_id", "split_no", "exit", "stop"), ["file_id", "split_no"]).join(
         ranges.select("file_id", "split_no", "path", "location", "size"), ["file_id", "split_no"]
     )
-    records = spread_ranges(work).mapInPandas(_records(split_size), RECORD_SCHEMA)
+    limit = F.coalesce("stop", "exit").alias("limit")
+    return work.select("file_id", "split_no", "path", "location", "size", "entry", limit, F.col("stop").isNotNull().alias("stopped"))
+
+
+def count_records(ranges: DataFrame) -> DataFrame:
+    """Per file of ``record_ranges``: ``file_id, packets, stop_offset, stop_reason``.
+
+    The last two are null where no corrupt record ends the scan; the reason is
+    ``bad_length`` or ``cut_off``.
+    """
+    counted = spread_ranges(ranges).mapInPandas(_counts, "file_id bigint, packets bigint, stop_offset bigint, stop_reason string")
+    return counted.groupBy("file_id").agg(F.sum("packets").alias("packets"), F.max("stop_offset").alias("stop_offset"), F.max("stop_reason").alias("stop_reason"))
+
+
+def scan_pcap_files(files: DataFrame, split_size: int) -> DataFrame:
+    """Records of the listed pcap files, read as byte ranges of ``split_size`` bytes.
+
+    ``files`` is as for :func:`record_ranges`; ``path`` is carried into the
+    output.  Returns the columns of the record scan: ``file_id, path, offset,
+    ts, incl_len, orig_len, frame``.
+    """
+    records = spread_ranges(record_ranges(files, split_size)).mapInPandas(_records, RECORD_SCHEMA)
     return records.select(
         "file_id",
         "path",

@@ -7,7 +7,8 @@ import struct
 import pytest
 from frames import CLASSIC_HEADER, tcp_frame, udp_frame
 
-from packetlens.plans.folders import count_packets_in, detect_in
+from packetlens.plans.folders import audit_folder, count_packets_in, detect_in
+from packetlens.sources.pcap_source import PcapDataSource, read_pcap
 
 
 def _pcap(*frames: bytes) -> bytes:
@@ -37,8 +38,46 @@ def test_report_and_audit(spark, folders):
     lines = [r.value for r in spark.read.text(str(folders / "out" / "report")).collect()]
     assert sorted(lines) == ["1, 10.0.0.1:any, 10.0.0.2:6113\t2", "2, 10.0.0.3:any, 10.0.0.4:any\t1"]
     audit = {r.path.rsplit("/", 1)[-1]: r.status for r in spark.read.parquet(str(folders / "out" / "audit")).collect()}
-    assert audit == {"day.pcap": "ok", "late.pcap": "ok", "other.pcapng": "pcapng", "short.pcap": "short_header"}  # the empty file is not listed
+    assert audit == {"day.pcap": "ok", "late.pcap": "ok", "other.pcapng": "pcapng", "short.pcap": "short_header", "empty.pcap": "empty"}
 
 
 def test_packet_count(spark, folders):
-    assert [r.packets for r in count_packets_in(spark, str(folders / "captures"), 4096).collect()] == [4]
+    out = str(folders / "count")
+    assert [r.packets for r in count_packets_in(spark, str(folders / "captures"), out, 4096).collect()] == [4]
+    assert [r.value for r in spark.read.text(out).collect()] == ["ALL\t4"]
+    (folders / "none").mkdir()
+    assert count_packets_in(spark, str(folders / "none"), str(folders / "zero")).first().packets == 0
+
+
+def test_existing_output_folders_are_refused(spark, folders):
+    (folders / "out").mkdir()
+    (folders / "out" / "note").write_text("kept")
+    with pytest.raises(FileExistsError):
+        detect_in(spark, str(folders / "captures"), str(folders / "rules" / "*"), str(folders / "out"))
+    with pytest.raises(FileExistsError):
+        count_packets_in(spark, str(folders / "captures"), str(folders / "out"))
+    assert [p.name for p in (folders / "out").iterdir()] == ["note"]
+
+
+def test_audit_says_how_far_files_can_be_scanned(spark, folders):
+    record = struct.pack("<IIII", 1_772_409_600, 0, 3, 3) + b"abc"
+    (folders / "captures" / "bad.pcap").write_bytes(CLASSIC_HEADER + record + struct.pack("<IIII", 1, 0, 0, 9) + record)
+    (folders / "captures" / "cut.pcap").write_bytes(CLASSIC_HEADER + record * 2 + record[:18])
+    (folders / "captures" / "tail.pcap").write_bytes(CLASSIC_HEADER + record + b"123")
+    (folders / "captures" / "none.pcap").write_bytes(CLASSIC_HEADER)
+    got = {r.name: (r.status, r.packets, r.stop_offset, r.stop_reason) for r in audit_folder(spark, str(folders / "captures"), 4096).collect()}
+    assert got == {
+        "day.pcap": ("ok", 3, None, None), "late.pcap": ("ok", 1, None, None), "bad.pcap": ("ok", 1, 43, "bad_length"), "cut.pcap": ("ok", 2, 62, "cut_off"),
+        "tail.pcap": ("ok", 1, 43, "cut_off"), "none.pcap": ("ok", 0, None, None), "empty.pcap": ("empty", None, None, None),
+        "other.pcapng": ("pcapng", None, None, None), "short.pcap": ("short_header", None, None, None),
+    }
+
+
+def test_data_source_reads_the_same_records(spark, folders):
+    captures = str(folders / "captures")
+    frames = [tcp_frame("10.0.0.1", 1, "10.0.0.2", 2, bytes([i % 251]) * (i % 300)) for i in range(200)]
+    (folders / "captures" / "long.pcap").write_bytes(_pcap(*frames) + b"cut")
+    split = sorted(map(tuple, read_pcap(spark, captures, 4096).collect()))
+    spark.dataSource.register(PcapDataSource)
+    assert sorted(map(tuple, spark.read.format("pcap").load(captures).collect())) == split
+    assert [bytes(r[5]) for r in split if r[0].endswith("long.pcap")] == frames and len(split) == 204

@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 
 from packetlens.operators import decode, detect, reports, rules, search, timing
-from packetlens.plans import jobs
+from packetlens.plans import alert_captures, jobs
 from packetlens.sources import captures
 
 CASES = {
@@ -41,6 +41,7 @@ CASES = {
     "rule_header_join": (jobs.rule_header_join, detect.RULE_HEADER_JOIN_SQL),
     "signature_match": (jobs.signature_match, detect.SIGNATURE_MATCH_SQL),
     "alert_counts": (jobs.alert_counts, detect.ALERT_COUNTS_SQL),
+    "alert_packet_export": (jobs.alert_packet_export, alert_captures.ALERT_PACKET_EXPORT_SQL),
     "ids_detection": (jobs.ids_detection, detect.ALERT_COUNTS_SQL),
     "ids_detection_parity": (jobs.ids_detection_parity, detect.ALERT_COUNTS_PARITY_SQL),
     "signature_totals": (jobs.signature_totals, reports.SIGNATURE_TOTALS_SQL),
