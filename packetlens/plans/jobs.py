@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetlens.operators import decode as decode_ops
-from packetlens.operators import reports
+from packetlens.operators import flows, reports
 from packetlens.operators.timing import capture_gaps as find_capture_gaps
 from packetlens.operators.timing import gap_summary
 from packetlens.operators.detect import ALERT_COLUMNS, JOIN_COLUMNS, count_alerts, header_join
@@ -149,6 +149,21 @@ def packet_field_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_packet_fields(_packets(spark, base_dir), scratch_path(spark, "packet_fields"))
 
 
+def _inspectable(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    decode = lambda frames: decode_ops.decode_packets(frames, keep_invalid=False)
+    return _frame_values(spark, base_dir, decode, columns)
+
+
+def flow_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flow records: who sent how much to whom, from when to when."""
+    return flows.flow_table(_inspectable(spark, base_dir, [*flows.FLOW_KEY, "ts", "orig_len", "payload_len"]))
+
+
+def port_scan_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts that reach many ports or hosts within an hour."""
+    return flows.port_scans(_inspectable(spark, base_dir, [*flows.FLOW_KEY, "ts"]))
+
+
 # Rules
 
 

@@ -13,7 +13,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from packetlens.operators import decode, detect, reports, rules, search, timing
+from packetlens.operators import decode, detect, flows, reports, rules, search, timing
 from packetlens.plans import alert_captures, jobs
 from packetlens.sources import captures
 
@@ -42,6 +42,8 @@ CASES = {
     "signature_match": (jobs.signature_match, detect.SIGNATURE_MATCH_SQL),
     "alert_counts": (jobs.alert_counts, detect.ALERT_COUNTS_SQL),
     "alert_packet_export": (jobs.alert_packet_export, alert_captures.ALERT_PACKET_EXPORT_SQL),
+    "flow_table": (jobs.flow_table, flows.FLOW_TABLE_SQL),
+    "port_scan_report": (jobs.port_scan_report, flows.PORT_SCAN_SQL),
     "ids_detection": (jobs.ids_detection, detect.ALERT_COUNTS_SQL),
     "ids_detection_parity": (jobs.ids_detection_parity, detect.ALERT_COUNTS_PARITY_SQL),
     "signature_totals": (jobs.signature_totals, reports.SIGNATURE_TOTALS_SQL),
