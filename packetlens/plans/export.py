@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packetlens.functions.binary import lower_hex
+from packetlens.session import cut_lineage
 
 EXPORT_COLUMNS = ["src_ip", "dst_ip", "protocol", "tcp_src_port", "tcp_dst_port", "udp_src_port", "udp_dst_port", "data"]
 
@@ -36,11 +37,11 @@ def packet_fields(packets: DataFrame) -> DataFrame:
 def export_packet_fields(packets: DataFrame, path: str) -> DataFrame:
     """Write the packet fields as a CSV folder with a header line; return the field rows.
 
-    Nulls are written as empty fields.  The write is a narrow job: every task
+    The fields are computed once.  Nulls are written as empty fields.  The write is a narrow job: every task
     writes its own part file, nothing is gathered into one task.
     """
-    fields = packet_fields(packets)
-    fields.select(*EXPORT_COLUMNS).write.mode("overwrite").option("header", "true").csv(path)
+    fields = cut_lineage(packet_fields(packets))
+    fields.select(*EXPORT_COLUMNS).write.option("header", "true").csv(path)
     return fields
 
 

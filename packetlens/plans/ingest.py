@@ -7,22 +7,21 @@ Outputs under one folder:
 * ``frames``         one row per kept record (the scan), keyed by ``file_id, offset``;
 * ``early_stops``    the record audit of files whose scan stopped at a corrupt record.
 
-Every table is written whole with ``overwrite`` through Spark's commit
-protocol, so a rerun over the same input, or a restart after the job was
-stopped at any point, leaves each table with exactly the same rows: nothing
-is appended, so nothing can be doubled, and a table cut short by a stop is
-replaced in full by the restart.  The frames table is partitioned by nothing
-but written by many tasks; it is the only large output.
+Every run writes each table whole as a new version, and readers take the newest
+one that Spark committed (``read_ingested``).  So a rerun over the same input, or
+a restart after the job was stopped at any point, leaves each table with exactly
+the same rows: nothing is appended, and what a stopped run leaves is passed over.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetlens.sources import captures
+from packetlens.streaming import keyed_tables
 
 AUDIT_TABLE = "capture_audit"
 QUARANTINE_TABLE = "quarantine"
@@ -40,9 +39,13 @@ class IngestResult:
     early_stops: DataFrame
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+_write = keyed_tables.write_version
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> IngestResult:
+    """The tables as the last runs left them; None for a table that no run finished."""
+    tables = [FRAMES_TABLE, AUDIT_TABLE, QUARANTINE_TABLE, EARLY_STOPS_TABLE]
+    return IngestResult(*[keyed_tables.read_latest(spark, f"{out_dir.rstrip('/')}/{name}") for name in tables])
 
 
 def ingest_captures(catalogue: DataFrame, records: DataFrame, out_dir: str) -> IngestResult:

@@ -13,6 +13,7 @@ would call the operators directly with their own tables and paths.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ from packetlens.plans import detection
 from packetlens.plans.alert_captures import export_alerts
 from packetlens.plans.networks import detect_network_alerts
 from packetlens.plans.export import export_packet_fields, write_compiled_rules
-from packetlens.session import cut_lineage, scratch_path
+from packetlens.plans.ingest import ingest_captures
+from packetlens.session import cut_lineage, scratch_path, shared_path
 from packetlens.sources import captures
 from packetlens.sources.rules import PARSED_COLUMNS, parse_rules, skipped_lines
 from packetlens.sources.tables import load_tables
@@ -146,7 +148,8 @@ def packet_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packet_field_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """CSV export of addresses, protocol, ports and payload hex of every frame."""
-    return export_packet_fields(_packets(spark, base_dir), scratch_path(spark, "packet_fields"))
+    values = ["status", "protocol", "src_ip", "src_port", "dst_ip", "dst_port", "payload"]
+    return export_packet_fields(_frame_values(spark, base_dir, decode_ops.decode_packets, values), scratch_path(spark, "packet_fields"))
 
 
 def _inspectable(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
@@ -320,8 +323,10 @@ def rule_never_fired(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def capture_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest job: audit, scan and write the frames table with audit and quarantine outputs."""
-    from packetlens.plans.ingest import ingest_captures
+    """Ingest job: audit, scan and write the frames table with audit and quarantine outputs.
 
+    Each input folder has one output folder, to which reruns and restarts return.
+    """
     t = load_tables(spark, base_dir)
-    return ingest_captures(t.capture_files, t.capture_records, scratch_path(spark, "capture_ingest")).frames
+    source = hashlib.sha256(base_dir.encode()).hexdigest()[:12]
+    return ingest_captures(t.capture_files, t.capture_records, shared_path(spark, f"capture_ingest-{source}")).frames

@@ -36,6 +36,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A folder that stays the same from session to session, where ``spark.checkpoint.dir`` is set.
+
+    Spark gives each session a checkpoint folder of its own below that one.
+    """
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    return f"{(configured or checkpoint_dir(spark)).rstrip('/')}/{name}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's outputs."""
     base = checkpoint_dir(spark).rstrip("/")

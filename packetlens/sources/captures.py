@@ -18,7 +18,9 @@ Scale notes
   small enough (see ``MAX_BROADCAST_FILES``); above that Spark plans a shuffle
   join and AQE splits the partition of a hot file.
 * Redelivered copies are removed with ``distinct`` over plain columns, which
-  plans as hash aggregation (partial, then final) instead of a sort.
+  plans as hash aggregation (partial, then final) instead of a sort.  Frame
+  bytes are shuffled for it once; where the per-file table is too large to
+  broadcast, the join uses the same partitioning.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ MAX_RECORD_BYTES = 524288  # largest captured length a record may declare
 # rows (about 100 bytes per file, so at most a few hundred MB per executor).
 MAX_BROADCAST_FILES = 2_000_000
 
+SEGMENT_BITS = 26  # bytes of a file that one task may take at once, as a power of two
+
 FRAME_COLUMNS = ["file_id", "path", "offset", "ts", "incl_len", "orig_len", "frame"]
 
 
@@ -136,11 +140,19 @@ def scan_captures(catalogue: DataFrame, records: DataFrame, max_broadcast_files:
     Columns ``file_id, path, offset, ts, incl_len, orig_len, frame``; key
     ``(file_id, offset)``.
     """
-    rec = records.select("file_id", "rec_offset", "ts_sec", "ts_usec", "incl_len", "orig_len", "data").distinct()
-    stops = file_stops(rec).select("file_id", "stop_offset")
+    rec = records.select("file_id", "rec_offset", "ts_sec", "ts_usec", "incl_len", "orig_len", "data")
+    stops = file_stops(records).select("file_id", "stop_offset")
     files = readable_files(catalogue).select("file_id", "path").join(stops, "file_id", "left")
-    files = per_file_side(files, catalogue_is_small(catalogue, max_broadcast_files))
-    kept = rec.join(files, "file_id").filter(before_stop(F.col("rec_offset"), F.col("stop_offset")))
+    if catalogue_is_small(catalogue, max_broadcast_files):
+        found = rec.distinct().join(F.broadcast(files), "file_id")
+    else:
+        # Records are dealt out by file and segment, so a large file is spread
+        # over many tasks; each file's row is repeated for its segments.
+        segment = F.shiftright("rec_offset", SEGMENT_BITS).alias("segment")
+        places = records.select("file_id", segment).distinct().join(files, "file_id")
+        dealt = rec.withColumn("segment", segment).repartition("file_id", "segment").distinct()
+        found = dealt.join(places.hint("merge"), ["file_id", "segment"])
+    kept = found.filter(before_stop(F.col("rec_offset"), F.col("stop_offset")))
     return kept.select(
         "file_id",
         "path",

@@ -15,12 +15,11 @@ Every micro-batch runs in ``foreachBatch``:
    so replaying a batch after a crash leaves them unchanged;
 3. the files the batch touched are re-resolved from all their rows so far:
    copies removed, the first corrupt record of each file found (even if it
-   arrived after later records), unreadable files dropped; the result is
-   upserted into a per-file table (one version per batch, see
-   ``keyed_tables``);
-4. the result table is rebuilt from the per-file table, holding one row per
-   key with its current count (an in-place update of the counts, not an
-   append).
+   arrived after later records), unreadable files dropped; their counts
+   replace those files' rows in a per-file table (see ``keyed_tables``), so
+   counts are taken back where a late corrupt record ends a file earlier.
+
+Readers sum up the per-file table.
 
 Only the rows of touched files are re-read in step 3 (a semi-join with the
 touched file ids, whose count is checked before it is broadcast), and the
@@ -45,7 +44,6 @@ ROWS = "rows"
 ROW_BUCKETS = 64  # stored rows are partitioned by a hash of file_id into this many buckets
 RESULT_SCHEMA = "sid string, src_ip string, rule_src_port string, dst_ip string, rule_dst_port string, num_detected bigint"
 PER_FILE = "per_file"
-RESULT = "result"
 
 
 def _bucket() -> F.Column:
@@ -98,11 +96,7 @@ def packet_count_batch(catalogue: DataFrame, out_dir: str):
             .groupBy("file_id")
             .agg(F.count(F.lit(1)).alias("packets"))
         )
-        table = keyed_tables.upsert(
-            spark, f"{base}/{PER_FILE}", batch_id, per_file, ["file_id"], replaced=written.select("file_id")
-        )
-        total = table.agg(F.coalesce(F.sum("packets"), F.lit(0)).cast("long").alias("packets"))
-        total.write.mode("overwrite").parquet(keyed_tables.version_path(f"{base}/{RESULT}", batch_id))
+        keyed_tables.upsert(spark, f"{base}/{PER_FILE}", batch_id, per_file, ["file_id"], replaced=written.select("file_id"))
 
     return handle
 
@@ -118,10 +112,10 @@ def start_packet_count(
 
 def read_packet_count(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current packet count (one row, ``packets``); 0 before any batch."""
-    latest = keyed_tables.read_latest(spark, f"{out_dir.rstrip('/')}/{RESULT}")
-    if latest is None:
+    per_file = keyed_tables.read_table(spark, f"{out_dir.rstrip('/')}/{PER_FILE}", ["file_id"])
+    if per_file is None:
         return spark.range(1).select(F.lit(0).cast("long").alias("packets"))
-    return latest
+    return per_file.agg(F.coalesce(F.sum("packets"), F.lit(0)).cast("long").alias("packets"))
 
 
 # Detection
@@ -139,11 +133,7 @@ def detection_batch(catalogue: DataFrame, rules: DataFrame, out_dir: str, k: int
         # counts stay as they were; only files with hits need resolving.
         alerts = resolve_alerts(_touched(spark, rows_root, written), catalogue)
         per_file = alerts.groupBy("file_id", *COUNT_KEY).agg(F.count(F.lit(1)).alias("num_detected"))
-        table = keyed_tables.upsert(
-            spark, f"{base}/{PER_FILE}", batch_id, per_file, ["file_id"], replaced=written.select("file_id")
-        )
-        result = table.groupBy(*COUNT_KEY).agg(F.sum("num_detected").cast("long").alias("num_detected"))
-        result.write.mode("overwrite").parquet(keyed_tables.version_path(f"{base}/{RESULT}", batch_id))
+        keyed_tables.upsert(spark, f"{base}/{PER_FILE}", batch_id, per_file, ["file_id"], replaced=written.select("file_id"))
 
     return handle
 
@@ -167,7 +157,7 @@ def start_detection(
 
 def read_detection_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current alert counts per key (``alert_counts`` columns)."""
-    latest = keyed_tables.read_latest(spark, f"{out_dir.rstrip('/')}/{RESULT}")
-    if latest is None:
+    per_file = keyed_tables.read_table(spark, f"{out_dir.rstrip('/')}/{PER_FILE}", ["file_id"])
+    if per_file is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return latest
+    return per_file.groupBy(*COUNT_KEY).agg(F.sum("num_detected").cast("long").alias("num_detected"))

@@ -1,28 +1,34 @@
-"""Tables that a streaming job updates by key, one complete version per micro-batch.
-
-Spark's file sinks only append, and Parquet has no in-place update, so a
-keyed result table is kept as numbered versions ``<table>/v=<batch id>``:
-each version holds every key exactly once, written whole by one Spark job.
-Readers take the newest version that Spark committed (it has ``_SUCCESS``).
-
-Writing version ``b`` starts from the newest committed version *before*
-``b``, so a micro-batch that is replayed after a crash (Structured Streaming
-replays the same batch id with the same input) rewrites the same version
-with the same rows: nothing is lost or counted twice.  Old versions are left
-in place for the table's owner to expire.
+"""Tables whose rows are replaced by key, kept as versions that each hold only what changed.
+
+Spark's file sinks only append, and Parquet has no in-place update.  A table is
+therefore a row of versions, ``<table>/v=<number>.<attempt>``, and a row counts
+until a later version names its key again.  A version holds the keys that changed
+with their rows, so writing one costs as much as the change, not as the table.
+Every ``WHOLE_EVERY`` versions one holds the whole table, so readers never need
+more than the last ones.
+
+Readers take versions that Spark committed (they have ``_SUCCESS``).  Each attempt
+to write a version has a folder of its own: what a stopped job leaves is passed
+over, and a job that writes the same version again (Structured Streaming replays
+a batch with its number and input) changes nothing.  Nothing is deleted; old
+versions are left for the table's owner to expire.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)(?:\.\w+)?$")
 
+WHOLE_EVERY = 32
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the committed versions of the table at ``path``, ascending.
+
+def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder of each committed version of the table at ``path``, in ascending order of their numbers.
 
     The folder is listed through the file system that Spark's writer uses, so a
     path without a scheme means the cluster's default file system here too.
@@ -31,37 +37,58 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     root = jvm.org.apache.hadoop.fs.Path(path)
     filesystem = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     if not filesystem.exists(root):
-        return []
+        return {}
     found = [(_VERSION.match(entry.getPath().getName()), entry.getPath()) for entry in filesystem.listStatus(root)]
-    return sorted(int(m[1]) for m, folder in found if m and filesystem.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
-
+    done = [(int(m[1]), folder.toString()) for m, folder in found if m and filesystem.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))]
+    return dict(sorted(done, reverse=True)[::-1])
 
-def version_path(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/v={batch_id}"
 
-
-def read_version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The newest committed version older than ``batch_id``, or None."""
-    older = [v for v in committed_versions(spark, path) if v < batch_id]
-    return spark.read.parquet(version_path(path, older[-1])) if older else None
+def write_version(df: DataFrame, path: str, number: int | None = None) -> DataFrame:
+    """Write ``df`` as version ``number`` (by default the next one) and read it back."""
+    spark = df.sparkSession
+    if number is None:
+        number = max(committed_versions(spark, path), default=-1) + 1
+    target = f"{path.rstrip('/')}/v={number}.{uuid.uuid4().hex[:12]}"
+    df.write.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed version, or None when nothing was written yet."""
+    """The newest committed version by itself, for tables of which every version is whole."""
     versions = committed_versions(spark, path)
-    return spark.read.parquet(version_path(path, versions[-1])) if versions else None
+    return spark.read.parquet(versions[max(versions)]) if versions else None
+
+
+def _current(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame | None:
+    versions = {n: folder for n, folder in committed_versions(spark, path).items() if before is None or n < before}
+    if not versions:
+        return None
+    whole = max((n for n in versions if n % WHOLE_EVERY == 0), default=0)
+    read = [spark.read.parquet(folder).withColumn("__version", F.lit(n)) for n, folder in versions.items() if n >= whole]
+    rows = read[0]
+    for more in read[1:]:
+        rows = rows.unionByName(more)
+    newest = rows.groupBy(*keys).agg(F.max("__version").alias("__version"))
+    return rows.join(newest, [*keys, "__version"]).where("NOT __gone").drop("__version", "__gone")
+
+
+def read_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """The rows that count now, or None when nothing was written yet."""
+    return _current(spark, path, keys)
 
 
-def upsert(spark: SparkSession, path: str, batch_id: int, updates: DataFrame, keys: list[str], replaced: DataFrame | None = None) -> DataFrame:
-    """Write version ``batch_id``: the previous version with ``updates`` applied by key.
+def upsert(spark: SparkSession, path: str, batch_id: int, updates: DataFrame, keys: list[str], replaced: DataFrame | None = None) -> None:
+    """Write version ``batch_id``: the rows of ``updates`` replace those with the same ``keys``.
 
-    Rows of the previous version whose ``keys`` appear in ``replaced`` (by
-    default in ``updates``) are dropped, then ``updates`` are added.  Returns
-    the new version as read back from storage.
+    Keys that appear in ``replaced`` (by default in ``updates``) but have no row in
+    ``updates`` lose their rows.  ``keys`` are never null.
     """
-    previous = read_version_before(spark, path, batch_id)
-    drop_keys = (replaced if replaced is not None else updates).select(*keys).distinct()
-    new = updates if previous is None else previous.join(drop_keys, keys, "left_anti").unionByName(updates)
-    target = version_path(path, batch_id)
-    new.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    named = (replaced if replaced is not None else updates).select(*keys).distinct()
+    changed = updates.withColumn("__gone", F.lit(False))
+    gone = named.join(updates.select(*keys).distinct(), keys, "left_anti").withColumn("__gone", F.lit(True))
+    version = changed.unionByName(gone, allowMissingColumns=True)
+    if batch_id % WHOLE_EVERY == 0:
+        before = _current(spark, path, keys, batch_id)
+        if before is not None:
+            version = version.unionByName(before.join(named, keys, "left_anti").withColumn("__gone", F.lit(False)))
+    write_version(version, path, batch_id)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from frames import CLASSIC_HEADER, udp_frame
+from frames import CLASSIC_HEADER, plan_text, udp_frame
 from pyspark.sql import functions as F
 
 from packetlens.sources.captures import audit_captures, audit_records, count_packets, scan_captures
+from packetlens.sources.tables import load_tables
 
 CAT_SCHEMA = "file_id bigint, path string, sensor string, received timestamp, size bigint, header binary"
 REC_SCHEMA = "file_id bigint, sensor string, rec_offset bigint, ts_sec bigint, ts_usec bigint, incl_len bigint, orig_len bigint, data binary"
@@ -72,3 +74,12 @@ def test_record_audit(spark):
 def test_empty_input(spark):
     catalogue, records = _tables(spark)
     assert count_packets(catalogue.limit(0), records.limit(0)).first().packets == 0
+
+
+def test_large_catalogue_shuffles_frames_once(spark, small_tables):
+    t = load_tables(spark, small_tables)
+    scan = scan_captures(t.capture_files, t.capture_records)
+    unbroadcast = scan_captures(t.capture_files, t.capture_records, max_broadcast_files=0)
+    exchanges = re.findall(r"\n\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan_text(unbroadcast))
+    assert sum("data#" in columns for columns in exchanges) == 1
+    assert sorted(map(tuple, unbroadcast.collect()), key=repr) == sorted(map(tuple, scan.collect()), key=repr)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from packetlens.operators.decode import decode_packets
 from packetlens.plans.detection import write_report
 from packetlens.plans.export import EXPORT_COLUMNS, export_packet_fields
-from packetlens.plans.ingest import ingest_captures
+from packetlens.plans import ingest
+from packetlens.plans.ingest import ingest_captures, read_ingested
 from packetlens.sources.captures import audit_captures, scan_captures
 from packetlens.sources.tables import load_tables
 
@@ -73,3 +75,23 @@ def test_ingest_rerun_leaves_tables_unchanged(spark, small_tables, tmp_path):
     bad = audit_captures(t.capture_files).filter(F.col("status") != "ok").count()
     assert second.quarantine.count() == bad
     assert second.early_stops.filter(F.col("stop_offset").isNull()).count() == 0
+
+
+def test_ingest_restart_after_a_stop_between_tables(spark, small_tables, tmp_path, monkeypatch):
+    t = load_tables(spark, small_tables)
+    out = str(tmp_path / "ingest")
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    first = ingest_captures(t.capture_files, t.capture_records, out)
+    expected = {name: rows(df) for name, df in vars(first).items()}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest.captures, "scan_captures", stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest_captures(t.capture_files, t.capture_records, out)
+    os.makedirs(tmp_path / "ingest" / "frames" / "v=9.cut")  # what a stop within a table leaves
+    for _ in range(2):
+        assert {name: rows(df) for name, df in vars(read_ingested(spark, out)).items()} == expected
+        ingest_captures(t.capture_files, t.capture_records, out)

@@ -89,4 +89,21 @@ def test_versions_are_found_on_another_file_system(spark, tmp_path):
     spark.conf.set("fs.viewfs.mounttable.versions.link./data", f"file://{tmp_path}")
     for batch in (0, 1):
         keyed_tables.upsert(spark, "viewfs://versions/data/t", batch, spark.createDataFrame([(batch, 1)], "k int, n int"), ["k"])
-    assert sorted(r.k for r in keyed_tables.read_latest(spark, "viewfs://versions/data/t").collect()) == [0, 1]
+    assert sorted(r.k for r in keyed_tables.read_table(spark, "viewfs://versions/data/t", ["k"]).collect()) == [0, 1]
+
+
+def test_versions_hold_changes_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "WHOLE_EVERY", 4)
+    path = str(tmp_path / "t")
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, n int")
+    state: dict[int, list[int]] = {}
+    for batch, (updates, gone) in enumerate([([(1, 1), (2, 1), (2, 2)], []), ([(2, 5)], []), ([], [1]), ([(3, 1)], []), ([(1, 7)], [3]), ([(4, 4)], [4])]):
+        replaced = rows(*updates, *[(k, 0) for k in gone])
+        for _ in range(2):  # a replayed batch changes nothing
+            keyed_tables.upsert(spark, path, batch, rows(*updates), ["k"], replaced)
+        state = {k: n for k, n in state.items() if k not in {u[0] for u in updates} | set(gone)}
+        for k, n in updates:
+            state.setdefault(k, []).append(n)
+        assert sorted(map(tuple, keyed_tables.read_table(spark, path, ["k"]).collect())) == sorted((k, n) for k, ns in state.items() for n in ns)
+    sizes = [spark.read.parquet(folder).count() for folder in keyed_tables.committed_versions(spark, path).values()]
+    assert sizes == [3, 1, 1, 1, 3, 1]
