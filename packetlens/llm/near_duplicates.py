@@ -37,6 +37,7 @@ from packetlens.sources.tables import read_table
 
 ROWS_PER_BAND = 5
 BLOCK_TEXTS = 512  # texts of a bucket that are compared at once
+LONG_TEXT = 1 << 14  # shingles; a longer text counts as several, so a block has a bounded size
 
 
 @dataclass(frozen=True)
@@ -205,21 +206,55 @@ def _shingle_sets(texts: DataFrame, near: Similarity) -> DataFrame:
     return texts.mapInArrow(gather, "doc_id bigint, runs binary")
 
 
+def _block_texts(row, near: Similarity) -> dict[str, np.ndarray]:
+    field = row.values.field
+    texts = {n: field(n).to_numpy(zero_copy_only=False) for n in ("doc_id", "group", "visitor")}
+    return texts | {"signature": _matrix(field("signature"), near.hashes)}
+
+
+def _candidates(texts: dict[str, np.ndarray], i: int, residents: np.ndarray, group: np.ndarray, band: int, near: Similarity) -> np.ndarray:
+    """Places among ``residents`` of texts from other groups that may be near text ``i``.
+
+    A pair that already met in an earlier band is left to that band.
+    """
+    signatures = texts["signature"]
+    others = np.flatnonzero(group[residents] != group[i])
+    others = others[near.may_be_near(np.broadcast_to(signatures[i], (len(others), near.hashes)), signatures[residents[others]])]
+    same = signatures[residents[others]] == signatures[i]
+    return others[same.reshape(len(others), near.bands, ROWS_PER_BAND).all(2).argmax(1) == band]
+
+
+def _partners(near: Similarity):
+    """Of each block, the texts that may be near one of another group."""
+    columns = ["band", "bucket", "block", "visit"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, row in enumerate(batch["texts"]):
+                texts = _block_texts(row, near)
+                residents, has = np.flatnonzero(~texts["visitor"]), np.zeros(len(texts["doc_id"]), bool)
+                for i in np.flatnonzero(texts["visitor"]):
+                    found = _candidates(texts, i, residents, texts["group"], batch["band"][at].as_py(), near)
+                    has[i] |= len(found) > 0
+                    has[residents[found]] = True
+                if has.any():
+                    place = [pa.array([batch[c][at].as_py()] * int(has.sum()), batch[c].type) for c in columns]
+                    yield pa.RecordBatch.from_arrays([*place, *[pa.array(texts[n][has]) for n in ("doc_id", "group", "visitor")]], names=[*columns, "doc_id", "group", "visitor"])
+
+    return find
+
+
 def _links_between(texts: dict[str, np.ndarray], band: int, near: Similarity) -> list[tuple[int, int]]:
     """Verified links that join groups, between the visitors and the residents of one block.
 
-    Groups that are found to be linked count as one from then on.  A pair that
-    already met in an earlier band is left to that band.
+    Groups that are found to be linked count as one from then on.
     """
-    ids, signatures, runs = texts["doc_id"], texts["signature"], texts["runs"]
+    ids, runs = texts["doc_id"], texts["runs"]
     group, found, flags = texts["group"].copy(), [], None
     residents, visitors = np.flatnonzero(~texts["visitor"]), np.flatnonzero(texts["visitor"])
     sizes = np.array([len(r) for r in runs])
     for i in visitors:
-        others = np.flatnonzero(group[residents] != group[i])
-        others = others[near.may_be_near(np.broadcast_to(signatures[i], (len(others), near.hashes)), signatures[residents[others]])]
-        same = signatures[residents[others]] == signatures[i]
-        others = others[same.reshape(len(others), near.bands, ROWS_PER_BAND).all(2).argmax(1) == band]
+        others = _candidates(texts, i, residents, group, band, near)
         if not len(others):
             continue
         if flags is None:  # shingles of the residents, one text after the other
@@ -238,7 +273,7 @@ def _links_between(texts: dict[str, np.ndarray], band: int, near: Similarity) ->
 def _links_between_groups(members: DataFrame, groups: DataFrame, signed: DataFrame, texts: DataFrame, near: Similarity) -> DataFrame:
     """Links ``a, b`` between texts of different groups that share a bucket."""
     grouped = cut_lineage(members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"))
-    sizes = grouped.groupBy("band", "bucket", "group").agg(F.count(F.lit(1)).alias("texts"))
+    sizes = grouped.groupBy("band", "bucket", "group").agg(F.sum("weight").alias("texts"))
     blocks = lambda texts: F.ceil(texts / BLOCK_TEXTS).cast("int")
     mixed = sizes.groupBy("band", "bucket").agg(
         F.max(F.struct("texts", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("groups"),
@@ -252,19 +287,26 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, signed: DataFra
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     residents = placed.select("band", "bucket", "doc_id", "group", F.lit(False).alias("visitor"), own("blocks").alias("block"), every("visits").alias("visit"))
     visitors = placed.where("group != main").select("band", "bucket", "doc_id", "group", F.lit(True).alias("visitor"), every("blocks").alias("block"), own("visits").alias("visit"))
-    involved = placed.select("doc_id").distinct()
-    material = signed.select("doc_id", "signature").join(_shingle_sets(texts.join(involved, "doc_id", "left_semi"), near), "doc_id")
+    place = ["band", "bucket", "block", "visit"]
+
+    # Signatures alone show which texts have a partner in a block.  Only these
+    # send their shingles there, which are many times as large.
+    signature = signed.select("doc_id", "signature")
+    short = F.struct("doc_id", "group", "visitor", "signature")
+    meeting = residents.unionByName(visitors).join(signature, "doc_id").groupBy(*place).agg(F.collect_list(short).alias("texts"))
+    partners = cut_lineage(meeting.mapInArrow(_partners(near), "band int, bucket bigint, block int, visit int, doc_id bigint, group bigint, visitor boolean"))
+
+    involved = partners.select("doc_id").distinct()
+    material = signature.join(_shingle_sets(texts.join(involved, "doc_id", "left_semi"), near), "doc_id")
     text = F.struct("doc_id", "group", "visitor", "signature", "runs")
-    meeting = residents.unionByName(visitors).join(material, "doc_id").groupBy("band", "bucket", "block", "visit").agg(F.collect_list(text).alias("texts"))
+    meeting = partners.join(material, "doc_id").groupBy(*place).agg(F.collect_list(text).alias("texts"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for band, row in zip(batch["band"].to_pylist(), batch["texts"]):
-                field = row.values.field
-                texts = {n: field(n).to_numpy(zero_copy_only=False) for n in ("doc_id", "group", "visitor")}
-                texts["signature"] = _matrix(field("signature"), near.hashes)
-                texts["runs"] = [np.frombuffer(r, np.uint64) for r in field("runs").to_pylist()]
+                texts = _block_texts(row, near)
+                texts["runs"] = [np.frombuffer(r, np.uint64) for r in row.values.field("runs").to_pylist()]
                 found += _links_between(texts, band, near)
             a, b = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -287,8 +329,9 @@ def near_duplicate_groups(documents: DataFrame, near: Similarity = Similarity())
         signed = cut_lineage(_signatures(texts, near))
         # Texts with equal words are represented by their smallest id.
         alone = F.when(F.col("same").isNull(), F.col("doc_id"))
-        chosen = cut_lineage(signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature")).where("first is not null"))
-        distinct = chosen.select(F.col("first").alias("doc_id"), "signature")
+        chosen = cut_lineage(signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")).where("first is not null"))
+        weight = F.ceil(F.col("n_shingles") / LONG_TEXT).cast("int").alias("weight")
+        distinct = chosen.select(F.col("first").alias("doc_id"), "signature", weight)
         members = _bucket_members(distinct, near)
 
         links = _verified(_leader_pairs(members, distinct, near), texts, near)
@@ -303,18 +346,18 @@ def near_duplicate_groups(documents: DataFrame, near: Similarity = Similarity())
 
 
 def _bucket_members(signed: DataFrame, near: Similarity) -> DataFrame:
-    """``band, bucket, doc_id`` for all buckets that hold several texts."""
+    """``band, bucket, doc_id, weight`` for all buckets that hold several texts."""
     width = 4 * ROWS_PER_BAND
     band = lambda i: F.struct(i.alias("band"), F.xxhash64(F.substring("signature", i * width + 1, F.lit(width))).alias("bucket"))
-    rows = cut_lineage(signed.select("doc_id", F.inline(F.transform(F.sequence(F.lit(0), F.lit(near.bands - 1)), band))))
+    rows = cut_lineage(signed.select("doc_id", "weight", F.inline(F.transform(F.sequence(F.lit(0), F.lit(near.bands - 1)), band))))
     shared = rows.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("band", "bucket")
     return cut_lineage(rows.join(shared, ["band", "bucket"]))
 
 
 def drop_near_duplicates(documents: DataFrame, near: Similarity = Similarity()) -> DataFrame:
     """``documents`` with one row kept of each near-duplicate group; columns stay as they are."""
-    dropped = near_duplicate_groups(documents, near).where(~F.col("kept")).select(F.col("doc_id").alias("__dropped"))
-    return documents.join(cut_lineage(dropped), F.col("doc_id") == F.col("__dropped"), "left_anti")
+    dropped = cut_lineage(near_duplicate_groups(documents, near).where(~F.col("kept")).select("doc_id"))
+    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
