@@ -41,7 +41,8 @@ UNITS = (
 # A capitalised word that does not begin a sentence.
 NAME_PATTERN = r"(?=\p{Lu})(?<=[\p{Ll}\p{Nd},;:)]\x20)[\p{L}\p{M}]+"
 UNIT_PATTERN = rf"(?i)(\p{{Nd}}\x20?)({'|'.join(UNITS)})(?![\p{{L}}\p{{Nd}}])"
-NUMBER_PATTERN = r"\p{Nd}+(?:[.,:]\p{Nd}+)*"
+# Possessive (``*+``), so Java needs no stack for numbers with very many parts.
+NUMBER_PATTERN = r"\p{Nd}+(?:[.,:]\p{Nd}+)*+"
 
 
 def _placeholders(text: Column, name: str, unit: str, number: str) -> Column:
@@ -185,9 +186,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_coverage: float
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item; columns stay as they are."""
-    held = contaminated(documents, benchmark).select(F.col("doc_id").alias("__held")).distinct()
-    return documents.join(cut_lineage(held), F.col("doc_id") == F.col("__held"), "left_anti")
+    """``documents`` without those that hold a benchmark item; columns stay as they are.
+
+    Rows without id or text stay, and so do repeated rows that hold nothing.
+    """
+    held = cut_lineage(contaminated(documents, benchmark).select("doc_id").distinct())
+    return documents.join(held, documents["doc_id"] == held["doc_id"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

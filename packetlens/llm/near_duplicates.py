@@ -355,7 +355,11 @@ def _bucket_members(signed: DataFrame, near: Similarity) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, near: Similarity = Similarity()) -> DataFrame:
-    """``documents`` with one row kept of each near-duplicate group; columns stay as they are."""
+    """``documents`` with one row kept of each near-duplicate group; columns stay as they are.
+
+    Rows without id, and texts without words, all stay.  So do all rows of the id
+    that is kept.
+    """
     dropped = cut_lineage(near_duplicate_groups(documents, near).where(~F.col("kept")).select("doc_id"))
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
