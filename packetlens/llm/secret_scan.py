@@ -30,11 +30,12 @@ CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 UUID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-RULER = r"^([-=_/+])\1*$"
+RULER = r"^([-=_/+])\1*+$"
 # Parts between separators that say they are no secret, and a key that is published as an example.
+# A part is tried from its beginning only, or long parts would take very long.
 EXAMPLE = (
     r"(?i)wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
-    r"|[=/_-]?[^=/_-]*(?:example|placeholder|changeme)[^=/_-]*[=/_-]?"
+    r"|(?:[=/_-]|(?<![^=/_-]))[^=/_-]*(?:example|placeholder|changeme)[^=/_-]*[=/_-]?"
 )
 
 
@@ -89,8 +90,12 @@ def max_window_entropy(candidate: Column, window: int) -> Column:
     The sum of ``n * log2(n)`` over character counts is carried along: one
     character leaves the window, one enters, and only their two counts change.
     """
+    # The string is split once, outside the loop over its characters.
+    return F.transform(F.array(F.split(candidate, "")), lambda chars: _max_entropy(chars, window))[0]
+
+
+def _max_entropy(chars: Column, window: int) -> Column:
     terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
-    chars = F.split(candidate, "")
     term = lambda n: F.element_at(terms, n + 1)
     start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("least"))
 
@@ -109,7 +114,7 @@ def max_window_entropy(candidate: Column, window: int) -> Column:
         return F.struct(total.alias("total"), least.alias("least"))
 
     return F.aggregate(
-        F.sequence(F.lit(1), F.length(candidate)), start, slide,
+        F.sequence(F.lit(1), F.size(chars)), start, slide,
         lambda acc: F.lit(math.log2(window)) - acc["least"] / window,
     )
 
@@ -182,13 +187,16 @@ def find_secrets(documents: DataFrame, text: str = "text", rule: EntropyRule = E
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` with secrets masked in ``text`` and ``n_chars`` brought in line."""
+    """``documents`` with secrets masked in ``text`` and ``n_chars`` brought in line.
+
+    Null texts and texts without secrets stay as they are, and no row is dropped.
+    """
     # The spans are computed once, below an array that is never split.
     found = documents.withColumn("__secrets", secret_spans(F.col("text")))
     text = redact(F.col("text"), F.col("__secrets"))
     masked = found.withColumn("text", F.when(F.size("__secrets") > 0, text).otherwise(F.col("text")))
     n_chars = F.when(F.size("__secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("bigint")
-    return masked.withColumn("n_chars", n_chars).select(*documents.columns)
+    return masked.withColumn("n_chars", n_chars).select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def scan_documents(spark: SparkSession, base_dir: str) -> DataFrame:
