@@ -2,7 +2,7 @@
 
 Data sets store chats as a prompt and a response, as an instruction with an
 input, or as a list of messages under differing names.  The layout of a record
-is told by its fingerprint, a hash of its nested field names; the fingerprint
+is told by its fingerprint, a hash of its nested field paths; the fingerprint
 selects a declared mapping that reads the record into turns of role and text.
 Turns are then written with control marks around them, and each piece of the
 output says whether a model is trained on it.
@@ -29,8 +29,8 @@ class Fields:
     turns: tuple[tuple[str, tuple[str, ...]], ...]
 
     @property
-    def names(self) -> str:
-        return f"OBJECT<{', '.join(sorted(f for _, fields in self.turns for f in fields))}>"
+    def paths(self) -> list[str]:
+        return [f for _, fields in self.turns for f in fields]
 
     @property
     def schema(self) -> str:
@@ -54,8 +54,8 @@ class Messages:
     roles: dict[str, str] = field(default_factory=dict)
 
     @property
-    def names(self) -> str:
-        return f"OBJECT<{self.list_field}: ARRAY<OBJECT<{', '.join(sorted((self.role, self.text)))}>>>"
+    def paths(self) -> list[str]:
+        return [self.list_field, f"{self.list_field}[].{self.role}", f"{self.list_field}[].{self.text}"]
 
     @property
     def schema(self) -> str:
@@ -80,20 +80,42 @@ LAYOUTS = (
 )
 
 
-def fingerprint(record: Column) -> Column:
-    """Hash of a JSON record's nested field names; null if it is not valid JSON.
+# A JSON string with valid escapes.  Possessive, so its length needs no stack.
+_STRING = r'(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4}))*+'
+# Field names with the string that may follow, and strings in lists; quotes are kept.
+_VALUES = rf'("{_STRING}"\s*+:\s*+)(?:("){_STRING}("))?+|("){_STRING}(")'
 
-    Value types play no part, so a null or a number does not change the layout.
+# Spark's JSON reader refuses strings of over 20 million characters by default.
+JSON_OPTIONS = {"maxStringLen": str(2**31 - 1)}
+
+
+def _hash(paths: Column) -> Column:
+    return F.xxhash64(F.array_join(F.array_sort(paths), "\n"))
+
+
+def fingerprint(record: Column, layouts=LAYOUTS) -> Column:
+    """Hash of those of a JSON record's nested field paths that some layout reads; null if it is not valid JSON.
+
+    Other fields, such as an id, do not change the layout, and neither do values.
     """
-    schema = F.schema_of_variant(F.try_parse_json(record))
-    return F.xxhash64(F.regexp_replace(schema, r": [A-Z]+(\([0-9,]+\))?(?=[,>])", ""))
+    # Texts are emptied first: they can be long, and only names are of interest.
+    outline = F.regexp_replace(record, _VALUES, "$1$2$3$4$5")
+    valid = F.try_parse_json(outline).isNotNull()
+    paths = [F.coalesce(F.json_object_keys(outline), F.array().cast("array<string>"))]
+    for name in sorted({layout.list_field for layout in layouts if isinstance(layout, Messages)}):
+        items = F.from_json(F.get_json_object(outline, f"$.{name}"), "array<map<string,string>>")
+        keys = F.flatten(F.transform(items, F.map_keys))
+        paths.append(F.coalesce(F.transform(keys, lambda k: F.concat(F.lit(f"{name}[]."), k)), F.array().cast("array<string>")))
+    read = F.array(*[F.lit(p) for p in sorted({p for layout in layouts for p in layout.paths})])
+    return F.when(valid, _hash(F.array_intersect(F.concat(*paths), read)))
 
 
 def canonical_turns(record: Column, layouts=LAYOUTS) -> Column:
     """Turns of a JSON record as ``(role, text)``; null if no layout fits it."""
-    found, turns = fingerprint(record), F.lit(None).cast(TURNS)
+    found, turns = fingerprint(record, layouts), F.lit(None).cast(TURNS)
     for layout in layouts:
-        turns = F.when(found == F.xxhash64(F.lit(layout.names)), layout.read(F.from_json(record, layout.schema)).cast(TURNS)).otherwise(turns)
+        declared = _hash(F.array(*[F.lit(p) for p in layout.paths]))
+        turns = F.when(found == declared, layout.read(F.from_json(record, layout.schema, JSON_OPTIONS)).cast(TURNS)).otherwise(turns)
     return turns
 
 
