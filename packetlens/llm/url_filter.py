@@ -28,6 +28,7 @@ ALLOW, BLOCK = "allow", "block"
 EXAMPLES = 200_000  # addresses that rules are mined from, at most
 EXAMPLE_WORDS = 10  # of one address that take part in mining, those that tell most
 MIN_SUPPORT = 0.005  # share of the examples that a rule has to cover
+MIN_EXAMPLES = 5  # that a rule has to cover, however few there are
 MIN_CONFIDENCE = 0.9  # share of them that have the rule's verdict
 MAX_RULES = 100_000  # that tasks hold in memory; support is raised until no more are left
 
@@ -101,8 +102,9 @@ def mine_rules(examples: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     chosen = examples.where("url IS NOT NULL AND verdict IS NOT NULL").select("url", "verdict").distinct()
     chosen = cut_lineage(chosen.orderBy(F.xxhash64("url"), "url", "verdict").limit(EXAMPLES).withColumn("words", url_words(F.col("url"))))
     total = chosen.count()
-    if not total:
+    if total < MIN_EXAMPLES:
         return []
+    min_support = max(min_support, MIN_EXAMPLES / total)
 
     # Only frequent words can be part of a rule.  A long address with many of
     # them has too many combinations, so those that go with one verdict lead.
