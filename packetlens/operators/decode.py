@@ -29,6 +29,7 @@ ETHERNET_II_TYPES = (
 )
 
 ETHERTYPE_IPV4 = 0x0800
+ETHERTYPE_IPV6 = 0x86DD
 ETHERNET_HEADER = 14  # destination MAC, source MAC, EtherType
 IPV4_MIN_FRAME = 34  # Ethernet header plus the IPv4 fields read (up to the destination address)
 UDP_HEADER = 8
@@ -137,18 +138,21 @@ def decode_udp(df: DataFrame) -> DataFrame:
     return decode_transport(df.filter(F.col("ip_proto") == IP_PROTO_UDP)).drop("tcp_header")
 
 
-def packet_status() -> Column:
-    """First problem that applies, or ``ok`` for an inspectable TCP/UDP packet."""
+def packet_status(network_types: tuple[int, ...] = (ETHERTYPE_IPV4,)) -> Column:
+    """First problem that applies, or ``ok`` for an inspectable TCP/UDP packet.
+
+    ``network_types`` are the EtherTypes whose network header was decoded.
+    """
     ihl, proto = F.col("ihl"), F.col("ip_proto")
     tcp = proto == IP_PROTO_TCP
     udp = proto == IP_PROTO_UDP
-    short_ip = (_len() < IPV4_MIN_FRAME) | (_len() < ihl + ETHERNET_HEADER) | (F.col("ip_payload_len") < 0)
+    short_ip = ihl.isNull() | (_len() < IPV4_MIN_FRAME) | (_len() < ihl + ETHERNET_HEADER) | (F.col("ip_payload_len") < 0)
     short_transport = (tcp | udp) & (
         F.col("payload_offset").isNull() | (_len() < F.col("payload_offset")) | (F.col("payload_len") < 0)
     )
     return (
         F.when(F.col("link_kind") == "invalid", "bad_link")
-        .when(F.col("ether_type") != ETHERTYPE_IPV4, "non_ipv4")
+        .when(~F.col("ether_type").isin(*network_types), "non_ipv4")
         .when(short_ip | short_transport, "bad_length")
         .when(~(tcp | udp), "other_transport")
         .otherwise("ok")
@@ -166,25 +170,28 @@ def decode_packets(frames: DataFrame, keep_invalid: bool = True) -> DataFrame:
     and ``truncated`` says fewer were captured; ``payload_len`` stays the
     declared length.  With ``keep_invalid=False`` only ``ok`` rows are kept.
     """
-    df = decode_transport(decode_ipv4(decode_ethernet(frames)))
+    df = inspect_payloads(decode_ipv4(decode_ethernet(frames)))
+    return df if keep_invalid else df.filter(F.col("status") == "ok")
+
+
+def inspect_payloads(df: DataFrame, network_types: tuple[int, ...] = (ETHERTYPE_IPV4,)) -> DataFrame:
+    """Turn frames with a decoded network header into packet rows (see :func:`decode_packets`)."""
+    df = decode_transport(df)
     proto = F.col("ip_proto")
     df = df.withColumns(
         {
             "protocol": F.when(proto == IP_PROTO_TCP, "tcp").when(proto == IP_PROTO_UDP, "udp"),
-            "status": packet_status(),
+            "status": packet_status(network_types),
         }
     )
     ok = F.col("status") == "ok"
     available = _len() - F.col("payload_offset")
-    df = df.withColumns(
+    return df.withColumns(
         {
             "payload": F.when(ok, _frame().substr(F.col("payload_offset") + 1, F.least(F.col("payload_len"), available))),
             "truncated": F.when(ok, available < F.col("payload_len")),
         }
     ).drop("ihl", "ip_payload_len", "tcp_header")
-    if not keep_invalid:
-        df = df.filter(ok)
-    return df
 
 
 PACKET_COLUMNS = [

@@ -24,6 +24,8 @@ final shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,19 @@ def record_frames(records: DataFrame) -> DataFrame:
     )
 
 
+def probe_packets(
+    records: DataFrame, carried: list[str] | None = None, decode: Callable[[DataFrame], DataFrame] = decode_packets
+) -> DataFrame:
+    """Capture records decoded for the rule join, with the fields in ``carried`` besides."""
+    packets = decode(record_frames(records))
+    # No filter before the join: Catalyst would push it below the decoding
+    # projection with every decoded field inlined.  Instead only inspectable,
+    # intact packets get a join key; the others find no rule and, unless they
+    # are corrupt markers, are dropped after the join.
+    probe_protocol = F.when((F.col("status") == "ok") & ~F.col("corrupt"), F.col("protocol"))
+    return packets.withColumn("protocol", probe_protocol).select(*PROBE_COLUMNS, *(carried or []))
+
+
 def alert_hits(
     records: DataFrame,
     rules: DataFrame,
@@ -92,23 +107,19 @@ def alert_hits(
     max_broadcast_rules: int = MAX_BROADCAST_RULES,
     header: Column | None = None,
     carried: list[str] | None = None,
+    decode: Callable[[DataFrame], DataFrame] = decode_packets,
 ) -> DataFrame:
     """Rule hits of any set of capture records, plus a marker row per corrupt record.
 
     ``rules`` are rule-side rows (see ``rule_side``).  ``header`` replaces the
     test whether a rule's header applies, and ``carried`` names more fields of
-    the record to keep (both with exact matching only).  Works row by row, so it
+    the record to keep (both with exact matching only).  ``decode`` turns frames
+    into packets.  Works row by row, so it
     serves batches and stream micro-batches alike.  Columns are the alert
     columns plus ``corrupt`` and ``reason``; copies are not yet removed and
     stops not yet applied (see :func:`resolve_alerts`).
     """
-    packets = decode_packets(record_frames(records))
-    # No filter before the join: Catalyst would push it below the decoding
-    # projection with every decoded field inlined.  Instead only inspectable,
-    # intact packets get a join key; the others find no rule and, unless they
-    # are corrupt markers, are dropped after the join.
-    probe_protocol = F.when((F.col("status") == "ok") & ~F.col("corrupt"), F.col("protocol"))
-    candidates = packets.withColumn("protocol", probe_protocol).select(*PROBE_COLUMNS, *(carried or []))
+    candidates = probe_packets(records, carried, decode)
     marker = F.col("corrupt")
     if k == 0:
         joined = match_patterns(candidates, rules, whole_header_applies() if header is None else header, "left", max_broadcast_rules)

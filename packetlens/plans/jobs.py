@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetlens.operators import decode as decode_ops
-from packetlens.operators import flows, reports
+from packetlens.operators import flows, reports, spread
 from packetlens.operators.timing import capture_gaps as find_capture_gaps
 from packetlens.operators.timing import gap_summary
 from packetlens.operators.detect import ALERT_COLUMNS, JOIN_COLUMNS, count_alerts, header_join
@@ -28,9 +28,11 @@ from packetlens.operators.rules import COMPILED_COLUMNS, duplicate_sids as find_
 from packetlens.operators.rules import status_summary as rule_status_counts
 from packetlens.plans import detection
 from packetlens.plans.alert_captures import export_alerts
+from packetlens.plans.hourly_captures import merge_hourly
 from packetlens.plans.networks import detect_network_alerts
 from packetlens.plans.export import export_packet_fields, write_compiled_rules
 from packetlens.plans.ingest import ingest_captures
+from packetlens.plans.whole_rules import detect_all_traffic, detect_whole_rules
 from packetlens.session import cut_lineage, scratch_path, shared_path
 from packetlens.sources import captures
 from packetlens.sources.rules import PARSED_COLUMNS, parse_rules, skipped_lines
@@ -250,6 +252,26 @@ def alert_packet_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_alerts(load_tables(spark, base_dir), scratch_path(spark, "alert_captures"))
 
 
+def content_option_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert counts when all contents of a rule, their places and their case count.
+
+    Rules with a content or number that cannot be read are written as a list.
+    """
+    alerts, left_out = detect_whole_rules(load_tables(spark, base_dir))
+    left_out.write.parquet(scratch_path(spark, "unread_contents"))
+    return count_alerts(alerts)
+
+
+def vlan_ipv6_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert counts with those of VLAN-tagged and IPv6 packets."""
+    return count_alerts(detect_all_traffic(load_tables(spark, base_dir)))
+
+
+def hourly_capture_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each packet lies in the captures written for each link type and hour."""
+    return merge_hourly(load_tables(spark, base_dir), scratch_path(spark, "hourly_captures"))
+
+
 def alert_counts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alert counts when patterns may match within one edit."""
     return count_alerts(_alerts(spark, base_dir, k=APPROX_EDITS))
@@ -302,6 +324,11 @@ def alerts_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.alerts_by_hour(_alerts(spark, base_dir))
 
 
+def attack_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per signature and host: who attacked it first, where that chain began, and how many it reached."""
+    return spread.attack_spread(_alerts(spark, base_dir))
+
+
 def alert_counts_by_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts per capture sensor (from the catalogue) and signature."""
     t = load_tables(spark, base_dir)

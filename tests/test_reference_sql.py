@@ -13,8 +13,8 @@ import duckdb
 import pandas as pd
 import pytest
 
-from packetlens.operators import decode, detect, flows, reports, rules, search, timing
-from packetlens.plans import alert_captures, jobs
+from packetlens.operators import decode, detect, flows, reports, rules, search, spread, timing
+from packetlens.plans import alert_captures, hourly_captures, jobs
 from packetlens.sources import captures
 
 CASES = {
@@ -42,6 +42,8 @@ CASES = {
     "signature_match": (jobs.signature_match, detect.SIGNATURE_MATCH_SQL),
     "alert_counts": (jobs.alert_counts, detect.ALERT_COUNTS_SQL),
     "alert_packet_export": (jobs.alert_packet_export, alert_captures.ALERT_PACKET_EXPORT_SQL),
+    "hourly_capture_merge": (jobs.hourly_capture_merge, hourly_captures.HOURLY_CAPTURE_SQL),
+    "attack_spread": (jobs.attack_spread, spread.ATTACK_SPREAD_SQL),
     "flow_table": (jobs.flow_table, flows.FLOW_TABLE_SQL),
     "port_scan_report": (jobs.port_scan_report, flows.PORT_SCAN_SQL),
     "ids_detection": (jobs.ids_detection, detect.ALERT_COUNTS_SQL),
