@@ -38,8 +38,14 @@ UNITS = (
     "euros", "dollars", "cents", "percent", "degrees", "mph", "kmh", "watts", "volts", "joules",
 )
 
+# German capitalises all nouns.  Those behind one of these words are no names.
+GERMAN_ARTICLES = (
+    "der", "die", "das", "den", "dem", "ein", "eine", "einen", "einem", "einer", "eines", "kein", "keine", "keinen",
+    "im", "vom", "beim", "zum", "zur",
+)
+
 # A capitalised word that does not begin a sentence.
-NAME_PATTERN = r"(?=\p{Lu})(?<=[\p{Ll}\p{Nd},;:)]\x20)[\p{L}\p{M}]+"
+NAME_PATTERN = rf"(?=\p{{Lu}})(?<=[\p{{Ll}}\p{{Nd}},;:)]\x20)(?<!\b(?:{'|'.join(GERMAN_ARTICLES)})\x20)[\p{{L}}\p{{M}}]+"
 UNIT_PATTERN = rf"(?i)(\p{{Nd}}\x20?)({'|'.join(UNITS)})(?![\p{{L}}\p{{Nd}}])"
 # Possessive (``*+``), so Java needs no stack for numbers with very many parts.
 NUMBER_PATTERN = r"\p{Nd}+(?:[.,:]\p{Nd}+)*+"
@@ -63,14 +69,20 @@ def _is_slot(word: Column) -> Column:
     return (word >= NAME) & (word < AFTER_MARKS)
 
 
-def _hashed_words(rows: DataFrame, key: str) -> DataFrame:
-    """Each text that has words: their hashes as a template and as they stand, and where plain words and placeholders are."""
+def _value(word: Column) -> Column:
+    """Hash of a word as it stands in the text."""
+    return F.xxhash64(F.when(_is_slot(word), F.substring(word, 2, 1 << 30)).otherwise(word))
+
+
+def _hashed_words(rows: DataFrame, key: str, exact: bool = True) -> DataFrame:
+    """Each text that has words: their hashes as a template and, if ``exact``, as they stand, and where plain words and placeholders are."""
     words = rows.select(key, marked_words(F.col("text")).alias("words")).where(F.size("words") > 0)
     places = F.sequence(F.lit(0), F.size("words") - 1)
     return words.select(
         key,
+        "words",
         F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w))).alias("typed"),
-        F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 2, 1 << 30)).otherwise(w))).alias("valued"),
+        *([F.transform("words", _value).alias("valued")] if exact else []),
         F.filter(places, lambda i: ~_is_slot(F.get("words", i))).alias("plain"),
         F.filter(places, lambda i: _is_slot(F.get("words", i))).alias("slots"),
     )
@@ -89,16 +101,19 @@ def _windows(width: int, exact: bool, inside: bool = False) -> Column:
     words = F.col("valued" if exact else "typed")
 
     def window(start: Column, plain_before: Column, opening: bool = False) -> Column:
-        end = start + width
-        if not exact:
-            more = min(width, MIN_PLAIN) - opening
-            last = F.get("plain", plain_before + more - 1) if more else start
-            end = F.greatest(end, F.coalesce(last, F.size(words)) + 1)
-        first = F.get("valued" if opening else words, start)
+        def placed(end: Column, hashed: Column) -> Column:
+            return F.struct(start.alias("pos"), (end - start).alias("width"), F.when(end <= F.size(words), hashed).alias("window"))
+
+        first = _value(F.get("words", start)) if opening else F.get(words, start)
         regular = F.xxhash64(first, *[F.get(words, start + k) for k in range(1, width)])
+        more = min(width, MIN_PLAIN) - opening
+        if exact or not more:
+            return placed(start + width, regular)
+        last = F.get("plain", plain_before + more - 1)
+        end = F.coalesce(last, F.size(words)) + 1
         longer = F.xxhash64(regular, F.slice(words, start + width + 1, end - start - width))
-        hashed = F.when(end > F.size(words), None).when(end == start + width, regular).otherwise(longer)
-        return F.struct(start.alias("pos"), (end - start).alias("width"), hashed.alias("window"))
+        # Most windows need no more words, so that is tested first.
+        return F.when(last < start + width, placed(start + width, regular)).otherwise(placed(end, longer))
 
     # The n-th placeholder, at word i, has i - n plain words before it.
     every = [F.transform("plain", lambda i, n: window(i, n)), F.transform("slots", lambda i, n: window(i, i - n))]
@@ -150,7 +165,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_coverage: float
 
     # Documents are searched at every word, so it does not matter where a stretch begins.
     every = F.concat(*[_windows(*kind, inside=True) for kind in kinds])
-    placed = _hashed_words(docs, "doc_id").select("doc_id", F.inline(every)).drop("width")
+    placed = _hashed_words(docs, "doc_id", any(exact for _, exact in kinds)).select("doc_id", F.inline(every)).drop("width")
     found = placed.where(F.col("window").isNotNull()).join(index, "window")
     matches = cut_lineage(found.select("doc_id", "item_id", "pos", "item_pos", "width", "item_windows"))
     suspects = docs.join(matches.select("doc_id").distinct(), "doc_id", "left_semi")
