@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packetlens.functions.ranges import address_number, address_ranges, in_ranges, port_ranges
+from packetlens.functions.ranges import LAST_ADDRESS, LAST_PORT, address_number, address_ranges, in_ranges, port_ranges
 from packetlens.plans.detection import alert_hits, compiled_rules, resolve_alerts
 from packetlens.session import cut_lineage
 from packetlens.sources.tables import CaptureTables
@@ -19,6 +19,7 @@ from packetlens.sources.tables import CaptureTables
 VARIABLES = {"HOME_NET": "10.0.0.0/8", "EXTERNAL_NET": "!$HOME_NET", "HTTP_PORTS": "[80,8080]"}
 
 ENDPOINTS = ["src_ip", "src_port", "dst_ip", "dst_port"]
+LAST = {"ip": LAST_ADDRESS, "port": LAST_PORT}
 
 
 def read_endpoints(compiled: DataFrame, variables: dict[str, str] = VARIABLES) -> DataFrame:
@@ -39,6 +40,7 @@ def network_rule_side(endpoints: DataFrame) -> DataFrame:
     return endpoints.where("readable").select(
         "feed", "line_no", "sid", F.col("protocol").alias("rule_protocol"), F.col("src_port").alias("rule_src_port"),
         F.col("dst_port").alias("rule_dst_port"), "pattern", *[f"{name}_ranges" for name in ENDPOINTS],
+        *[F.exists(f"{name}_ranges", lambda r: r["high"] - r["low"] == LAST[name.split("_")[1]]).alias(f"{name}_all") for name in ENDPOINTS],
     )
 
 
@@ -47,7 +49,8 @@ def network_header_applies() -> Column:
     number = {"src_ip": address_number(F.col("src_ip")), "dst_ip": address_number(F.col("dst_ip")), "src_port": F.col("src_port"), "dst_port": F.col("dst_port")}
     condition = F.col("protocol") == F.col("rule_protocol")
     for name in ENDPOINTS:
-        condition &= in_ranges(number[name], F.col(f"{name}_ranges"))
+        # Most rules leave most endpoints open, which costs no look at the ranges.
+        condition &= F.col(f"{name}_all") | in_ranges(number[name], F.col(f"{name}_ranges"))
     return condition
 
 
