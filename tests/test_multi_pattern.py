@@ -44,3 +44,9 @@ def test_column(spark):
     rows = spark.createDataFrame([(0, None), (1, bytearray()), (2, bytearray(b"\xc3\xa9A"))], "id int, value binary")
     found = {r.id: r.f for r in rows.select("id", patterns_in(F.col("value"), [b"", b"\xa9A", b"\xc3\xa9A", b"x"]).alias("f")).collect()}
     assert found[0] is None and found[1] == [b""] and sorted(map(bytes, found[2])) == [b"", b"\xa9A", b"\xc3\xa9A"]
+
+
+def test_only_ascii_letters_are_folded(spark):
+    rows = spark.createDataFrame([(bytearray(b"Ab\xc9"),)], "value binary")
+    found = rows.select(patterns_in(F.col("value"), [b"ab", b"Ab", b"b\xc9", b"b\xe9"], fold_case=True)).first()[0]
+    assert sorted(map(bytes, found)) == [b"ab", b"b\xc9"]
