@@ -9,23 +9,38 @@ are therefore restored in blocks of their sequence numbers, each with as many
 bytes of the next block as a pattern may need, so every match lies whole in a
 block.  Sequence numbers count modulo 2**32, and so do the blocks: the start of a
 stream need not be known.
+
+Segments may be much smaller than the names of their connection.  Those that a task
+reads close to each other are therefore sent on in one row for each block.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
 from packetlens.functions.binary import uint_be_at
 from packetlens.operators.decode import ETHERNET_HEADER
 from packetlens.operators.detect import JOIN_COLUMNS, match_patterns, rule_side, whole_header_applies
 
+# Ship this module's code with the tasks, so executors need only pyarrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEQUENCE_NUMBERS = 1 << 32
 BLOCK_BYTES = 1 << 14  # divides SEQUENCE_NUMBERS
 
 CONNECTION = ["file_id", "offset", "src_ip", "src_port", "dst_ip", "dst_port"]
 
+# Places and sizes of pieces of a block, and their bytes one after the other.
+PACKED_PIECES = StructType().add("at", ArrayType(IntegerType())).add("size", ArrayType(IntegerType())).add("data", BinaryType())
+
 
 def with_sequence_number(packets: DataFrame) -> DataFrame:
     """Add ``seq``, the sequence number of a TCP packet's first payload byte, to IPv4 ``packets`` with their ``frame``."""
@@ -33,6 +48,50 @@ def with_sequence_number(packets: DataFrame) -> DataFrame:
     return packets.withColumn("seq", uint_be_at("frame", header.cast("int") + ETHERNET_HEADER + 4, 4))
 
 
+def packed_pieces(key: list[str]):
+    """Put the pieces of a block that lie in one Arrow batch into one row, without copies."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = pa.Table.from_batches([batch]).group_by([*key, "at", "size", "data"], use_threads=False).aggregate([]).sort_by("at")
+            packs = pieces.group_by(key, use_threads=False).aggregate([(name, "list") for name in PACKED_PIECES.names])
+            columns = [packs[name] for name in key] + [packs["at_list"], packs["size_list"], pc.binary_join(packs["data_list"], b"")]
+            yield from pa.table(columns, names=[*key, *PACKED_PIECES.names]).to_batches()
+
+    return run
+
+
+def unbroken_runs(pieces: set[tuple[int, int, bytes]]) -> list[tuple[int, bytes]]:
+    """Place and bytes of each run of ``pieces``, which are ``(place, -length, bytes)``; the first in order counts where they overlap."""
+    runs, end = [], -1
+    for at, _, data in sorted(pieces):
+        if at > end:
+            runs.append((at, [data]))
+        elif at + len(data) > end:
+            runs[-1][1].append(data[end - at :])
+        end = max(end, at + len(data))
+    return [(at, b"".join(parts)) for at, parts in runs]
+
+
+@F.arrow_udf(ArrayType(StructType().add("at", LongType()).add("payload", BinaryType())))
+def joined_runs(blocks: pa.Array) -> pa.Array:
+    """The unbroken runs of each block, from its packed pieces."""
+    places, payloads, ends = [], [], [0]
+    for block in blocks:
+        pieces = set()
+        for pack in block.values:
+            data, begin = pack["data"].as_py(), 0
+            for at, size in zip(pack["at"].values.to_pylist(), pack["size"].values.to_pylist()):
+                pieces.add((at, -size, data[begin : begin + size]))
+                begin += size
+        for at, payload in unbroken_runs(pieces):
+            places.append(at)
+            payloads.append(payload)
+        ends.append(len(places))
+    runs = pa.StructArray.from_arrays([pa.array(places, pa.int64()), pa.array(payloads, pa.binary())], ["at", "payload"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs)
+
+
 def restore_streams(segments: DataFrame, connection: list[str], overlap: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Unbroken runs of each connection's bytes: ``connection`` columns, ``block, run, at, payload``.
 
@@ -54,22 +113,16 @@ def restore_streams(segments: DataFrame, connection: list[str], overlap: int, bl
     start = F.col("seq") - F.col("no") * block_bytes
     at = F.greatest(start, F.lit(0))
     length = F.least(start + F.octet_length("data"), F.lit(block_bytes + overlap)) - at
-    piece = F.struct(at.alias("at"), F.col("data").substr((at - start + 1).cast("int"), length.cast("int")).alias("data"))
+    data = F.col("data").substr((at - start + 1).cast("int"), length.cast("int"))
     block = F.pmod("no", F.lit(SEQUENCE_NUMBERS // block_bytes)).alias("block")
-    # Copies are dropped before the shuffle, so a block never gathers them.
-    blocks = spread.where(length > 0).select(*connection, block, piece.alias("piece")).groupBy(*connection, "block").agg(F.collect_set("piece").alias("pieces"))
-
-    in_order = W.partitionBy(*connection, "block").orderBy("at", F.desc(F.octet_length("data")), "data")
-    before = in_order.rowsBetween(W.unboundedPreceding, -1)
-    pieces = blocks.select(*connection, "block", F.inline("pieces"))
-    pieces = pieces.withColumn("known", F.coalesce(F.max(F.col("at") + F.octet_length("data")).over(before), F.lit(-1)))
-    pieces = pieces.withColumn("run", F.sum((F.col("at") > F.col("known")).cast("int")).over(in_order))
-    # Only bytes beyond those that are known already are new.
-    skip = F.greatest(F.col("known") - F.col("at"), F.lit(0)).cast("int")
-    new = F.col("data").substr(skip + 1, F.octet_length("data") - skip)
-    fresh = pieces.where(F.octet_length("data") > skip).select(*connection, "block", "run", (F.col("at") + skip).alias("at"), F.hex(new).alias("data"))
-    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "data"))), lambda p: p["data"]), "")
-    return fresh.groupBy(*connection, "block", "run").agg(F.min("at").alias("at"), F.unhex(joined).alias("payload"))
+    pieces = spread.where(length > 0).select(*connection, block, at.cast("int").alias("at"), F.octet_length(data).alias("size"), data.alias("data"))
+
+    key = [*connection, "block"]
+    packed = StructType([*pieces.select(key).schema.fields, *PACKED_PIECES.fields])
+    blocks = pieces.mapInArrow(packed_pieces(key), packed).groupBy(key).agg(F.collect_set(F.struct(*PACKED_PIECES.names)).alias("packs"))
+    # Every block has a run, so the outer form adds no row; for the plain one Spark would join the pieces twice.
+    found = blocks.select(*key, joined_runs("packs").alias("runs")).select(*key, F.posexplode_outer("runs").alias("run", "found"))
+    return found.select(*key, (F.col("run") + 1).cast("bigint").alias("run"), "found.at", "found.payload")
 
 
 def match_streams(segments: DataFrame, compiled_rules: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from packetlens.operators.tcp_streams import match_streams, restore_streams
+import pyarrow as pa
+
+from packetlens.operators.tcp_streams import match_streams, packed_pieces, restore_streams
 from packetlens.plans.detection import compiled_rules
 
 SEGMENT = "c int, seq bigint, data binary"
@@ -53,3 +55,15 @@ def test_signatures_across_segments(spark):
     rules = compiled_rules(spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "feed string, line_no int, value string"))
     assert sorted((r.offset, r.sid) for r in match_streams(frame, rules).collect()) == [(24, "1"), (24, "2"), (90, "2")]
     assert match_streams(frame.limit(0), rules).count() == 0
+
+
+def test_small_segments_are_sent_on_together():
+    pieces = [{"c": c, "block": 0, "at": at, "size": 2, "data": b"%02d" % at} for at in range(0, 40, 2) for c in (1, 2, 1)]
+    packs = [row for batch in packed_pieces(["c", "block"])([pa.RecordBatch.from_pylist(pieces)]) for row in batch.to_pylist()]
+    every = {"at": list(range(0, 40, 2)), "size": [2] * 20, "data": b"".join(b"%02d" % at for at in range(0, 40, 2))}
+    assert sorted(packs, key=lambda row: row["c"]) == [{"c": c, "block": 0, **every} for c in (1, 2)]
+
+
+def test_bytes_of_the_segment_that_begins_earlier_count(spark):
+    rows = [(1, 0, bytearray(b"aaaa")), (1, 4, bytearray(b"bbbb")), (1, 2, bytearray(b"cccc")), (1, 2, bytearray(b"dddd"))]
+    assert [bytes(r.payload) for r in restore_streams(spark.createDataFrame(rows, SEGMENT), ["c"], 0).collect()] == [b"aaaaccbb"]
