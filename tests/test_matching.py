@@ -14,11 +14,11 @@ from packetlens.plans.detection import compiled_rules
 FRAME = "file_id bigint, path string, offset bigint, ts timestamp, incl_len int, orig_len bigint, frame binary"
 
 
-def _alerts(spark, frames: list[bytes], rules: list[str]):
+def _alerts(spark, frames: list[bytes], rules: list[str], k: int = 0):
     rows = [(1, "p", i, datetime(2026, 3, 2, 11, 0) - timedelta(minutes=i), len(f), len(f), f) for i, f in enumerate(frames)]
     lines = [("f", i, rule) for i, rule in enumerate(rules)]
     packets = decode_packets(spark.createDataFrame(rows, FRAME))
-    return match_signatures(packets, compiled_rules(spark.createDataFrame(lines, "feed string, line_no int, value string")))
+    return match_signatures(packets, compiled_rules(spark.createDataFrame(lines, "feed string, line_no int, value string")), k)
 
 
 def _pairs(alerts) -> list[tuple[int, int]]:
@@ -55,3 +55,12 @@ def test_late_packets_count_in_their_own_hour(spark):
     frames = [tcp_frame("10.0.0.1", 7, "10.0.0.2", 80, b"x")] * 2
     by_hour = reports.alerts_by_hour(_alerts(spark, frames, ['alert tcp any any -> any any (content:"x"; sid:1;)']))
     assert sorted((r.hour.minute, r.alerts) for r in by_hour.collect()) == [(0, 1), (0, 1)]
+
+
+def test_payloads_go_to_the_search_once(spark):
+    frames = [tcp_frame("10.0.0.1", 7, "10.0.0.2", 80, payload) for payload in (b"blue lantern", b"blue lntern", b"")]
+    rules = ['alert tcp any any -> any 80 (content:"lantern"; sid:1;)', 'alert tcp any any -> any any (content:"lantern"; sid:2;)', 'alert tcp any any -> any 81 (content:"lantern"; sid:3;)', 'alert udp any any -> any any (content:"lantern"; sid:4;)']
+    for k, expected in ((0, [(0, 0), (0, 1)]),):
+        alerts = _alerts(spark, frames, rules, k)
+        assert alerts._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+        assert _pairs(alerts) == expected
