@@ -60,7 +60,7 @@ def test_late_packets_count_in_their_own_hour(spark):
 def test_payloads_go_to_the_search_once(spark):
     frames = [tcp_frame("10.0.0.1", 7, "10.0.0.2", 80, payload) for payload in (b"blue lantern", b"blue lntern", b"")]
     rules = ['alert tcp any any -> any 80 (content:"lantern"; sid:1;)', 'alert tcp any any -> any any (content:"lantern"; sid:2;)', 'alert tcp any any -> any 81 (content:"lantern"; sid:3;)', 'alert udp any any -> any any (content:"lantern"; sid:4;)']
-    for k, expected in ((0, [(0, 0), (0, 1)]),):
+    for k, expected in ((0, [(0, 0), (0, 1)]), (1, [(0, 0), (0, 1), (1, 0), (1, 1)])):
         alerts = _alerts(spark, frames, rules, k)
         assert alerts._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
         assert _pairs(alerts) == expected
