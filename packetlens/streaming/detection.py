@@ -53,22 +53,27 @@ def _bucket() -> F.Column:
 def _touched(spark: SparkSession, rows_root: str, batch_rows: DataFrame) -> DataFrame:
     """All rows so far of the files that ``batch_rows`` touched.
 
-    The semi-join is on ``(bucket, file_id)`` so that dynamic partition
-    pruning reads only the buckets of the touched files.
+    Only the buckets of the touched files are read.  Spark does not leave out the
+    others for the join alone, so they are named (there are at most ``ROW_BUCKETS``).
     """
-    touched = batch_rows.select("bucket", "file_id").distinct()
+    buckets = [r.bucket for r in batch_rows.select("bucket").distinct().collect()]
+    touched = batch_rows.select("file_id").distinct()
     if row_count_at_most(touched, MAX_BROADCAST_FILES):
         touched = F.broadcast(touched)
     # A batch without rows leaves no file to take a schema from.
     schema = StructType([*batch_rows.schema.fields, StructField("batch", LongType())])
-    return spark.read.schema(schema).parquet(rows_root).join(touched, ["bucket", "file_id"], "left_semi").drop("batch", "bucket")
+    so_far = spark.read.schema(schema).parquet(rows_root).where(F.col("bucket").isin(buckets))
+    return so_far.join(touched, "file_id", "left_semi").drop("batch", "bucket")
 
 
 def _write_batch_rows(rows: DataFrame, out_dir: str, batch_id: int) -> tuple[str, DataFrame]:
     rows_root = f"{out_dir.rstrip('/')}/{ROWS}"
     target = f"{rows_root}/batch={batch_id}"
     bucketed = rows.withColumn("bucket", _bucket())
-    bucketed.write.mode("overwrite").partitionBy("bucket").parquet(target)
+    # Rows are gathered by bucket first.  Otherwise every task writes a file for each
+    # bucket, and later batches spend their time on opening small files.  Spark
+    # splits a bucket that is too large for one task.
+    bucketed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
     return rows_root, rows.sparkSession.read.schema(bucketed.schema).parquet(target)
 
 

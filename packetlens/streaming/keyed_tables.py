@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +65,12 @@ def _current(spark: SparkSession, path: str, keys: list[str], before: int | None
     if not versions:
         return None
     whole = max((n for n in versions if n % WHOLE_EVERY == 0), default=0)
-    read = [spark.read.parquet(folder).withColumn("__version", F.lit(n)) for n, folder in versions.items() if n >= whole]
-    rows = read[0]
-    for more in read[1:]:
-        rows = rows.unionByName(more)
-    newest = rows.groupBy(*keys).agg(F.max("__version").alias("__version"))
+    read = {n: spark.read.parquet(folder).withColumn("__version", F.lit(n)) for n, folder in versions.items() if n >= whole}
+    named = reduce(DataFrame.unionByName, [version.select(*keys, "__version") for version in read.values()])
+    newest = named.groupBy(*keys).agg(F.max("__version").alias("__version"))
+    # Versions of which later ones name every key hold no row that counts; at most WHOLE_EVERY are left.
+    live = [r[0] for r in newest.select("__version").distinct().collect()] or [max(read)]
+    rows = reduce(DataFrame.unionByName, [read[n] for n in sorted(live)])
     return rows.join(newest, [*keys, "__version"]).where("NOT __gone").drop("__version", "__gone")
 
 

@@ -85,6 +85,24 @@ def test_batches_without_hits_do_not_stop_detection(spark, tmp_path):
     assert results == [0, 0, 3, 3]
 
 
+def test_tasks_share_the_files_of_a_batch(spark, tmp_path):
+    rows = spark.range(0, 2000, 1, 8).selectExpr("id % 50 AS file_id", "id AS offset")
+    _, written = streaming._write_batch_rows(rows, str(tmp_path), 0)
+    assert written.count() == 2000
+    assert len(written.inputFiles()) == written.select("bucket").distinct().count()
+
+
+def test_only_buckets_of_touched_files_are_read(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id % 50 AS file_id", "id AS offset")
+    streaming._write_batch_rows(rows, str(tmp_path), 0)
+    root, written = streaming._write_batch_rows(rows.where("file_id = 3"), str(tmp_path), 1)
+    other = (written.first().bucket + 1) % streaming.ROW_BUCKETS
+    unreadable = tmp_path / "rows" / "batch=0" / f"bucket={other}" / "part-made-up.parquet"
+    unreadable.parent.mkdir(exist_ok=True)
+    unreadable.write_bytes(b"not a table: made up for this test, to fail when it is read")
+    assert sorted(r.offset for r in streaming._touched(spark, root, written).collect()) == [3, 3, 53, 53]
+
+
 def test_versions_are_found_on_another_file_system(spark, tmp_path):
     spark.conf.set("fs.viewfs.mounttable.versions.link./data", f"file://{tmp_path}")
     for batch in (0, 1):
