@@ -50,14 +50,20 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("file_id"), F.lit(ROW_BUCKETS)).cast("int")
 
 
-def _touched(spark: SparkSession, rows_root: str, batch_rows: DataFrame) -> DataFrame:
-    """All rows so far of the files that ``batch_rows`` touched.
+def _files(batch_rows: DataFrame) -> DataFrame:
+    """The files that ``batch_rows`` touched, with their buckets."""
+    return batch_rows.select("file_id", "bucket").distinct()
+
+
+def _touched(spark: SparkSession, rows_root: str, batch_rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """All rows so far of the files that ``batch_rows`` touched (``files``, where they are at hand).
 
     Only the buckets of the touched files are read.  Spark does not leave out the
     others for the join alone, so they are named (there are at most ``ROW_BUCKETS``).
     """
-    buckets = [r.bucket for r in batch_rows.select("bucket").distinct().collect()]
-    touched = batch_rows.select("file_id").distinct()
+    files = _files(batch_rows) if files is None else files
+    buckets = [r.bucket for r in files.select("bucket").distinct().collect()]
+    touched = files.select("file_id")
     if row_count_at_most(touched, MAX_BROADCAST_FILES):
         touched = F.broadcast(touched)
     # A batch without rows leaves no file to take a schema from.
@@ -90,7 +96,8 @@ def packet_count_batch(catalogue: DataFrame, out_dir: str):
             "file_id", F.col("rec_offset").alias("offset"), corrupt(F.col("incl_len"), F.col("data")).alias("corrupt")
         ).distinct()
         rows_root, written = _write_batch_rows(keys, base, batch_id)
-        rows = _touched(spark, rows_root, written).distinct()
+        touched = cut_lineage(_files(written))
+        rows = _touched(spark, rows_root, written, touched).distinct()
         stops = rows.filter("corrupt").groupBy("file_id").agg(F.min("offset").alias("stop_offset"))
         files = readable_files(catalogue).select("file_id").join(stops, "file_id", "left")
         per_file = (
@@ -101,7 +108,7 @@ def packet_count_batch(catalogue: DataFrame, out_dir: str):
             .groupBy("file_id")
             .agg(F.count(F.lit(1)).alias("packets"))
         )
-        keyed_tables.upsert(spark, f"{base}/{PER_FILE}", batch_id, per_file, ["file_id"], replaced=written.select("file_id"))
+        keyed_tables.upsert(spark, f"{base}/{PER_FILE}", batch_id, per_file, ["file_id"], replaced=touched)
 
     return handle
 
@@ -134,11 +141,12 @@ def detection_batch(catalogue: DataFrame, rules: DataFrame, out_dir: str, k: int
         spark = batch.sparkSession
         hits = alert_hits(batch, rules, k, max_broadcast_rules)
         rows_root, written = _write_batch_rows(hits, base, batch_id)
+        touched = cut_lineage(_files(written))
         # A batch without hits still touches the files of its records, whose
         # counts stay as they were; only files with hits need resolving.
-        alerts = resolve_alerts(_touched(spark, rows_root, written), catalogue)
+        alerts = resolve_alerts(_touched(spark, rows_root, written, touched), catalogue)
         per_file = alerts.groupBy("file_id", *COUNT_KEY).agg(F.count(F.lit(1)).alias("num_detected"))
-        keyed_tables.upsert(spark, f"{base}/{PER_FILE}", batch_id, per_file, ["file_id"], replaced=written.select("file_id"))
+        keyed_tables.upsert(spark, f"{base}/{PER_FILE}", batch_id, per_file, ["file_id"], replaced=touched)
 
     return handle
 

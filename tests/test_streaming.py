@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from frames import CLASSIC_HEADER, tcp_frame
+from pyspark.sql import functions as F
 
 from packetlens.streaming import detection as streaming
 from packetlens.streaming import keyed_tables
@@ -103,6 +105,43 @@ def test_only_buckets_of_touched_files_are_read(spark, tmp_path):
     assert sorted(r.offset for r in streaming._touched(spark, root, written).collect()) == [3, 3, 53, 53]
 
 
+def test_updates_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(k):
+        computed.add(1)
+        return k
+
+    updates = spark.range(50).select(F.udf(counted, "int")(F.col("id").cast("int")).alias("k"), F.lit(1).alias("n"))
+    replaced = spark.range(60).select(F.col("id").cast("int").alias("k"))
+    keyed_tables.upsert(spark, str(tmp_path / "t"), 0, updates, ["k"], replaced)
+    assert computed.value == 50
+
+
+def test_replaced_versions_are_not_read(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for batch in range(3):
+        keyed_tables.upsert(spark, path, batch, spark.createDataFrame([(1, batch), (2, batch)], "k int, n int"), ["k"])
+    for part in tmp_path.glob("t/v=1.*/part-*.parquet"):
+        # Made up for this test, to fail when rows are read: the data is gone, the footer with the schema is whole.
+        whole = part.read_bytes()
+        footer = int.from_bytes(whole[-8:-4], "little") + 8
+        part.write_bytes(bytes(len(whole) - footer) + whole[-footer:])
+        part.with_name(f".{part.name}.crc").unlink()
+    assert sorted(map(tuple, keyed_tables.read_table(spark, path, ["k"]).collect())) == [(1, 2), (2, 2)]
+
+
+def test_a_version_counts_once_it_is_whole(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, 1)], "k int, n int")
+    keyed_tables.upsert(spark, path, 0, rows, ["k"])
+    failing = spark.range(1).select(F.raise_error(F.lit("made up for this test")).cast("int").alias("k"))
+    with pytest.raises(Exception, match="made up for this test"):
+        keyed_tables.upsert(spark, path, 1, rows.withColumn("n", F.lit(2)), ["k"], failing)
+    assert list(keyed_tables.committed_versions(spark, path)) == [0]
+    assert [tuple(r) for r in keyed_tables.read_table(spark, path, ["k"]).collect()] == [(1, 1)]
+
+
 def test_versions_are_found_on_another_file_system(spark, tmp_path):
     spark.conf.set("fs.viewfs.mounttable.versions.link./data", f"file://{tmp_path}")
     for batch in (0, 1):
