alert_packet_export: move packet frames only to write them

Symptom: Exporting alerted packets read and stored their frames three times, and shuffled them four times.
Evidence: The place of each packet in the written files was summed up over whole rows, frames included, though it depends on sizes alone. Two of the four frame shuffles and two of the three stored copies served only that.
Fix: Places are summed up over packet sizes, within segments of a capture and then across them. The frames go from the matched packets straight to the file writer.
Effect: at 1 GB of input CPU 781 -> 705 s, shuffle 4.49 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.08 GB, longest task 47 -> 38 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 2906 -> 2989 s, shuffle 26.83 -> 14.26 GB, spill 0.00 -> 0.00 GB, read 30.25 -> 18.74 GB, longest task 62 -> 47 s, peak JVM execution memory of a task 144 -> 202 MB; with hot keys, at 1 GB of input CPU 539 -> 634 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.10 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from packetlens.functions.running import running_total
 from packetlens.operators.detect import ALERTS_CTE, rule_side
 from packetlens.plans.detection import alert_hits, compiled_rules, resolved_hits
 from packetlens.session import cut_lineage
-from packetlens.sources.captures import PCAP_HEADER_BYTES, RECORD_HEADER_BYTES
+from packetlens.sources.captures import PCAP_HEADER_BYTES, RECORD_HEADER_BYTES, SEGMENT_BITS
 from packetlens.sources.file_writer import record_bytes, write_files
 from packetlens.sources.tables import CaptureTables
 
@@ -34,14 +35,22 @@ def export_alerts(tables: CaptureTables, folder: str) -> DataFrame:
     Returns an index: ``file_id, offset`` of each packet in its capture,
     ``new_offset`` in the written file, and its number of ``alerts``.
     """
-    size = F.octet_length("frame") + RECORD_HEADER_BYTES
-    packets = cut_lineage(running_total(alerted_packets(tables), ["file_id"], ["offset"], size.cast("bigint"), "new_offset"))
+    alerted = alerted_packets(tables)
+    size = (F.octet_length("frame") + RECORD_HEADER_BYTES).cast("bigint").alias("size")
+    # Places in the written files follow from the packets' sizes, so frames are moved for the writing
+    # only.  Sizes are summed up within segments of a capture, so a large one is spread over many tasks.
+    sizes = cut_lineage(alerted.select("file_id", "offset", "alerts", size, F.shiftright("offset", SEGMENT_BITS).alias("segment")))
+    segments = cut_lineage(sizes.groupBy("file_id", "segment").agg(F.sum("size").alias("bytes")))
+    starts = running_total(segments, ["file_id"], ["segment"], F.col("bytes"), "start").select("file_id", "segment", "start")
+    within = F.sum("size").over(W.partitionBy("file_id", "segment").orderBy("offset")) - F.col("size")
+    index = sizes.withColumn("within", within).join(starts, ["file_id", "segment"])
+
     name = F.concat(F.col("file_id").cast("string"), F.lit(".pcap")).alias("file")
-    records = packets.select(name, F.col("offset").alias("position"), record_bytes(F.col("frame")).alias("content"))
-    headers = tables.capture_files.select("file_id", "header").distinct().join(packets.select("file_id").distinct(), "file_id")
+    records = alerted.select(name, F.col("offset").alias("position"), record_bytes(F.col("frame")).alias("content"))
+    headers = tables.capture_files.select("file_id", "header").distinct().join(segments.select("file_id").distinct(), "file_id")
     pieces = records.unionByName(headers.select(name, F.lit(0).cast("bigint").alias("position"), F.substring("header", 1, PCAP_HEADER_BYTES).alias("content")))
     write_files(pieces, folder)
-    return packets.select("file_id", "offset", (F.col("new_offset") + PCAP_HEADER_BYTES).alias("new_offset"), "alerts")
+    return index.select("file_id", "offset", (F.col("start") + F.col("within") + PCAP_HEADER_BYTES).alias("new_offset"), "alerts")
 
 
 # Reference statement in DuckDB SQL, used by the tests.
