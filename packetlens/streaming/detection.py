@@ -37,7 +37,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from packetlens.operators.detect import COUNT_KEY, MAX_BROADCAST_RULES, rule_side
 from packetlens.plans.detection import alert_hits, compiled_rules, resolve_alerts
 from packetlens.session import cut_lineage, row_count_at_most
-from packetlens.sources.captures import MAX_BROADCAST_FILES, before_stop, corrupt, readable_files
+from packetlens.sources.captures import MAX_BROADCAST_FILES, before_stop, corrupt, per_file_side, readable_files
 from packetlens.streaming import keyed_tables
 
 ROWS = "rows"
@@ -97,12 +97,15 @@ def packet_count_batch(catalogue: DataFrame, out_dir: str):
         ).distinct()
         rows_root, written = _write_batch_rows(keys, base, batch_id)
         touched = cut_lineage(_files(written))
-        rows = _touched(spark, rows_root, written, touched).distinct()
-        stops = rows.filter("corrupt").groupBy("file_id").agg(F.min("offset").alias("stop_offset"))
-        files = readable_files(catalogue).select("file_id").join(stops, "file_id", "left")
+        # One row per record.  Stops and counts both use all of its columns, so Spark
+        # reads and shuffles the stored keys once for both.
+        flag = F.coalesce(F.max("corrupt"), F.lit(False)).alias("corrupt")
+        rows = _touched(spark, rows_root, written, touched).groupBy("file_id", "offset").agg(flag)
+        stops = rows.groupBy("file_id").agg(F.min(F.when(F.col("corrupt"), F.col("offset"))).alias("stop_offset"))
+        files = stops.join(readable_files(catalogue).select("file_id"), "file_id")
+        files = per_file_side(files, row_count_at_most(touched, MAX_BROADCAST_FILES))
         per_file = (
-            rows.select("file_id", "offset")
-            .distinct()
+            rows.filter(~F.col("corrupt"))
             .join(files, "file_id")
             .filter(before_stop(F.col("offset"), F.col("stop_offset")))
             .groupBy("file_id")

@@ -64,6 +64,36 @@ def test_packet_count_survives_restarts(spark, tmp_path):
     assert results == [4, 5, 5]
 
 
+def test_stored_keys_are_read_once_a_batch(spark, tmp_path, monkeypatch):
+    catalogue, _, deliveries = _inputs(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(offset):
+        read.add(1)
+        return offset
+
+    touched = streaming._touched
+    monkeypatch.setattr(streaming, "_touched", lambda *args: touched(*args).withColumn("offset", F.udf(counted, "bigint")("offset")))
+    streaming.packet_count_batch(catalogue, str(tmp_path))(spark.createDataFrame(deliveries[0] + deliveries[2], REC_SCHEMA), 0)
+    assert read.value == 6
+    assert streaming.read_packet_count(spark, str(tmp_path)).first().packets == 4
+
+
+def test_packet_count_of_copies_that_differ(spark, tmp_path):
+    catalogue, _, _ = _inputs(spark)
+
+    def rec(file_id, offset, incl):
+        return (file_id, "s", offset, 1772409600, 0, incl, 4, bytearray(4))
+
+    # Made up for this test: copies without a length, and an intact copy of a corrupt record.
+    batches = [[rec(1, 24, 4), rec(1, 24, 4), rec(1, 90, None), rec(2, 24, 4), rec(2, 90, 4)], [rec(1, 90, 4), rec(2, 90, 0), rec(2, 160, 4)]]
+    handle, counts = streaming.packet_count_batch(catalogue, str(tmp_path)), []
+    for batch_id, rows in enumerate(batches):
+        handle(spark.createDataFrame(rows, REC_SCHEMA), batch_id)
+        counts.append(streaming.read_packet_count(spark, str(tmp_path)).first().packets)
+    assert counts == [4, 3]
+
+
 def test_detection_counts_update_in_place(spark, tmp_path):
     results = _run(
         spark,
